@@ -1,0 +1,26 @@
+"""Broadcast a join side only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from locusforge.config import BROADCAST_MAX_ROWS
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The check stops after ``max_rows + 1`` rows, so it stays cheap on a large input.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast after checking its row count.
+
+    Beyond the bound the frame is returned unchanged and Spark shuffles both sides
+    (or converts the join itself at run time, when adaptive execution sees a small
+    side).
+    """
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
