@@ -19,8 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from locusforge.config import BIN_WIDTH
+from locusforge.config import BIN_WIDTH, BROADCAST_MAX_ROWS
 from locusforge.functions.columns import bin_of, bin_range, has_valid_span
+from locusforge.operators.sizing import broadcast_if_small
 
 
 def to_intervals(variants: DataFrame, pos: str = "pos") -> DataFrame:
@@ -50,17 +51,26 @@ def explode_bins(intervals: DataFrame, start: str = "start", end: str = "end",
 def points_in_intervals(points: DataFrame, intervals: DataFrame, *, how: str = "inner",
                         chrom: str = "chrom", pos: str = "pos",
                         start: str = "start", end: str = "end",
-                        width: int = BIN_WIDTH, extra=None) -> DataFrame:
+                        width: int = BIN_WIDTH, extra=None,
+                        broadcast_max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join each 1-based point to every interval that holds its base ``pos - 1``.
 
     ``intervals`` must carry ``chrom``, ``start`` and ``end`` under the given names
     and no other column named like a column of ``points``.  ``how`` is ``inner`` or
     ``left``; with ``left`` every point is kept once when no interval holds it.
     ``extra`` is an optional further join condition on the two frames.
+
+    Interval tables (tracks, elements) are reference resources that do not grow
+    with the variants, so the exploded side is broadcast when its row count is
+    within ``broadcast_max_rows``; the points then join where they already are.
+    Beyond the bound both sides are shuffled on ``(chrom, bin)``.
     """
     p = points.withColumn("_bin", bin_of(F.col(pos) - 1, width)).alias("_p")
     i = (explode_bins(intervals, start, end, width, "_bin")
-         .withColumnRenamed(chrom, "_ichrom").alias("_i"))
+         .withColumnRenamed(chrom, "_ichrom"))
+    if broadcast_max_rows is not None:
+        i = broadcast_if_small(i, broadcast_max_rows)
+    i = i.alias("_i")
     cond = ((F.col(f"_p.{chrom}") == F.col("_i._ichrom"))
             & (F.col("_p._bin") == F.col("_i._bin"))
             & (F.col(f"_i.{start}") < F.col(f"_p.{pos}"))

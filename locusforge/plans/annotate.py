@@ -100,11 +100,13 @@ def annotate_variants(spark: SparkSession, root: str, edge_elements: bool = Fals
                                   end="_e_end", extra=on_block)
     flagged = flagged.withColumns({l: F.coalesce(F.col(l), F.lit(False)) for l in LABELS})
 
-    # One row per distinct annotation within a block; counts depend on the site only,
-    # so they are joined after the deduplication.
+    # One row per distinct annotation within a block.  Counts depend on the site
+    # only, so they are joined after the deduplication; partitioning by the site
+    # first lets the deduplication and the count join share one shuffle.
     distinct_cols = ["block", "chrom", "pos", "variant_id", "ref", "alt", *af_values,
                      *EVIDENCE_FLAGS, "am_pathogenicity", *LABELS, "other_labels"]
-    unique = flagged.select(*[F.col(f"`{c}`") for c in distinct_cols]).distinct()
+    unique = (flagged.select(*[F.col(f"`{c}`") for c in distinct_cols])
+              .repartition("chrom", "pos").distinct())
     maps = site_count_maps(inp, rows.select("chrom", "pos").distinct())
     counted = widen_counts(unique.join(maps, ["chrom", "pos"], "left"), "_counts",
                            inp.track_names, dtype="tinyint")
