@@ -59,3 +59,8 @@ def union_strict(frames: Iterable[DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.union(frame)
     return out
+
+
+def preview(df: DataFrame, n: int = 5, order: Sequence[str] = ("chrom", "start")) -> DataFrame:
+    """The first ``n`` rows in a stated order, for a quick look at an intermediate."""
+    return df.orderBy(*[F.col(f"`{c}`") for c in order]).limit(n)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from locusforge.config import AF_DEFAULT, EVIDENCE_FLAGS, LABELS, POPULATIONS, SCORE_DEFAULT
 from locusforge.operators.intervals import points_in_intervals, to_intervals
-from locusforge.operators.reshape import pivot_labels, widen_counts
+from locusforge.operators.reshape import pivot_labels, union_by_name, widen_counts
 from locusforge.operators.sizing import broadcast_if_small
 from locusforge.plans.common import Inputs
 from locusforge.plans.lookups import evidence_lookup, keyed_scores, score_lookup
@@ -61,7 +61,16 @@ def annotate_variants(spark: SparkSession, root: str, edge_elements: bool = Fals
     four evidence flags, ``am_pathogenicity`` and the eight label flags.
     """
     inp = Inputs(spark, root)
-    rows = inp.listed().select("block", "chr", "chrom", "pos", "variant_id", "ref", "alt")
+    return annotate_rows(inp, inp.listed(), edge_elements)
+
+
+def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False) -> DataFrame:
+    """Annotate variant rows of whole blocks against the reference tables of ``inp``.
+
+    ``listed`` holds every row of each block it covers, with the block's ``chr``
+    (as ``Inputs.listed`` gives them); block spans are computed from these rows.
+    """
+    rows = listed.select("block", "chr", "chrom", "pos", "variant_id", "ref", "alt")
     freqs, af_out, af_extra, af_filled = _frequency_lookup(inp)
     evidence = evidence_lookup(inp).filter(F.col("variant_id").isNotNull())
     scores = score_lookup(inp).filter(F.col("variant_id").isNotNull())
@@ -125,6 +134,18 @@ def write_block_outputs(annotated: DataFrame, out: str) -> None:
     write_parquet(ordered, out, partition_by=["block"])
 
 
+def collate_files(spark: SparkSession, paths, out: str) -> DataFrame:
+    """Append per-block Parquet outputs into one table, aligning columns by name.
+
+    Files are read one by one and appended with ``unionByName``, so a column some
+    blocks lack becomes null there instead of being dropped; nothing is imputed,
+    deduplicated or sorted.
+    """
+    frames = [spark.read.parquet(p) for p in paths]
+    write_collated(union_by_name(frames), out)
+    return spark.read.parquet(out)
+
+
 def collate_annotations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The genome-wide annotated table: every block's rows, without the block column.
 

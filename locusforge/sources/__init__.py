@@ -4,6 +4,7 @@ from locusforge.sources.tables import TABLE_NAMES, read_table
 from locusforge.sources.files import (
     read_annotated_bed,
     read_bed,
+    read_block_catalogue_tsv,
     read_elements_bed,
     read_evidence_tsv,
     read_score_tsv,
@@ -15,6 +16,7 @@ __all__ = [
     "read_table",
     "read_annotated_bed",
     "read_bed",
+    "read_block_catalogue_tsv",
     "read_elements_bed",
     "read_evidence_tsv",
     "read_score_tsv",

@@ -58,6 +58,13 @@ def _tsv(spark: SparkSession, schema: T.StructType, header: bool = False):
             .option("mode", "PERMISSIVE"))
 
 
+def read_block_catalogue_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the tab-separated block catalogue by its header names ``chr, start, end``."""
+    df = spark.read.option("sep", "\t").option("header", "true").csv(path)
+    return df.select(F.col("chr").cast("string"), F.col("start").cast("long"),
+                     F.col("end").cast("long"))
+
+
 def read_bed(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Read BED files as ``chrom, start, end``; extra columns are ignored.
 
