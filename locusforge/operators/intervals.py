@@ -60,7 +60,7 @@ def points_in_intervals(points: DataFrame, intervals: DataFrame, *, how: str = "
     ``left``; with ``left`` every point is kept once when no interval holds it.
     ``extra`` is an optional further join condition on the two frames.
 
-    Interval tables (tracks, elements) are reference resources that do not grow
+    Interval tables (tracks, elements) are fixed annotation resources that do not grow
     with the variants, so the exploded side is broadcast when its row count is
     within ``broadcast_max_rows``; the points then join where they already are.
     Beyond the bound both sides are shuffled on ``(chrom, bin)``.

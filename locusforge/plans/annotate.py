@@ -65,7 +65,7 @@ def annotate_variants(spark: SparkSession, root: str, edge_elements: bool = Fals
 
 
 def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False) -> DataFrame:
-    """Annotate variant rows of whole blocks against the reference tables of ``inp``.
+    """Annotate variant rows of whole blocks against the annotation resources of ``inp``.
 
     ``listed`` holds every row of each block it covers, with the block's ``chr``
     (as ``Inputs.listed`` gives them); block spans are computed from these rows.

@@ -2,7 +2,7 @@
 
 New variant-list Parquet files land in an ``incoming`` folder, each holding the
 complete list of one or more blocks.  Every micro-batch is annotated against the
-reference tables with the same plan as the batch job and written with dynamic
+annotation resources with the same plan as the batch job and written with dynamic
 partition overwrite, so a batch replayed after a failure rewrites exactly the
 same block folders.  Progress is kept in a checkpoint under the shared
 checkpoint folder, which survives the loss of any executor.
@@ -23,7 +23,7 @@ def start_block_annotation(spark: SparkSession, root: str, incoming: str, out: s
                            edge_elements: bool = False) -> StreamingQuery:
     """Start annotating the variant lists that arrive in ``incoming`` into ``out``.
 
-    ``root`` holds the reference tables (catalogue, tracks, elements, lookups).
+    ``root`` holds the annotation resources (catalogue, tracks, elements, lookups).
     With ``available_now`` the query processes what is there and stops; otherwise
     it keeps watching the folder.
     """
