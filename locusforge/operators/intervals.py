@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from locusforge.config import BIN_WIDTH, BROADCAST_MAX_ROWS
+from locusforge.config import BIN_WIDTH, BLOCK_BIN_WIDTH, BROADCAST_MAX_ROWS
 from locusforge.functions.columns import bin_of, bin_range, has_valid_span
 from locusforge.operators.sizing import broadcast_if_small
 
@@ -123,29 +123,51 @@ def overlapping_pairs(left: DataFrame, right: DataFrame, *, chrom: str = "chrom"
 
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str] = ("track", "chrom"),
-                    start: str = "start", end: str = "end") -> DataFrame:
+                    start: str = "start", end: str = "end",
+                    chunk: int = BLOCK_BIN_WIDTH) -> DataFrame:
     """Merge overlapping or touching valid intervals into maximal intervals.
 
     Returns ``*keys, start, end, n_merged`` where ``n_merged`` counts the input rows
-    merged into each interval, repeats included.  Identical intervals are collapsed
-    with a multiplicity first, which keeps hot spots of repeats small.  Within each
-    key a new merged interval begins where an interval starts after the largest end
-    seen so far.
+    merged into each interval, repeats included.
+
+    In start order, a merged interval begins at an interval that starts after the
+    largest end seen before it.  The sweep runs in parallel over fixed ``chunk``-wide
+    slices of each key, by interval start.  Two per-chunk summaries supply what a
+    chunk needs from all earlier ones: the largest end so far, and the start of the
+    merged interval still open.  Each summary has at most one row per chunk, so its
+    size is set by the chromosome length, not the data.  Identical intervals are
+    collapsed with a multiplicity first.
     """
     keys = list(keys)
     weighted = (valid_intervals(intervals, start, end)
-                .groupBy(*keys, start, end).agg(F.count(F.lit(1)).alias("_w")))
-    order = Window.partitionBy(*keys).orderBy(start, end)
+                .groupBy(*keys, start, end).agg(F.count(F.lit(1)).alias("_w"))
+                .withColumn("_chunk", bin_of(start, chunk)))
+    slice_keys = [*keys, "_chunk"]
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+
+    # Largest end of all intervals starting in earlier chunks.
+    reach_in = (weighted.groupBy(*slice_keys).agg(F.max(end).alias("_m"))
+                .withColumn("_reach_in", F.max("_m").over(earlier)).drop("_m"))
+    order = Window.partitionBy(*slice_keys).orderBy(start, end)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    reach = F.max(end).over(before)
-    flagged = weighted.withColumn(
-        "_new", F.when(reach.isNull() | (F.col(start) > reach), 1).otherwise(0))
-    grouped = flagged.withColumn(
-        "_grp", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (grouped.groupBy(*keys, "_grp")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    # The summaries are small aggregates; adaptive execution broadcasts them once
+    # their real size is known.
+    with_reach = weighted.join(reach_in, slice_keys, "left")
+    reach = F.greatest(F.col("_reach_in"), F.max(end).over(before))
+    flagged = with_reach.withColumn(
+        "_opens", F.when(reach.isNull() | (F.col(start) > reach), F.col(start)))
+
+    # Start of the merged interval still open when a chunk begins.
+    open_in = (flagged.groupBy(*slice_keys).agg(F.max("_opens").alias("_o"))
+               .withColumn("_open_in", F.max("_o").over(earlier)).drop("_o"))
+    grouped = (flagged.join(open_in, slice_keys, "left")
+               .withColumn("_group", F.coalesce(F.max("_opens").over(upto), F.col("_open_in"))))
+    return (grouped.groupBy(*keys, "_group")
             .agg(F.min(start).alias(start), F.max(end).alias(end),
                  F.sum("_w").alias("n_merged"))
-            .drop("_grp"))
+            .drop("_group"))
 
 
 def covered_bases(merged: DataFrame, keys: Sequence[str] = ("track",)) -> DataFrame:

@@ -63,9 +63,10 @@ def test_overlapping_pairs_equal_brute_force(spark, left, right, width):
 
 
 @SETTINGS
-@given(st.lists(interval, max_size=40))
-def test_merge_equals_coverage_runs(spark, intervals):
-    merged = merge_intervals(_intervals(spark, intervals), ("track", "chrom")).collect()
+@given(st.lists(interval, max_size=40), st.sampled_from([1, 16, 100, 1 << 20]))
+def test_merge_equals_coverage_runs(spark, intervals, chunk):
+    merged = merge_intervals(_intervals(spark, intervals), ("track", "chrom"),
+                             chunk=chunk).collect()
     got = sorted((m.track, m.chrom, m.start, m.end, m.n_merged) for m in merged)
     expected = []
     groups = {}
