@@ -53,27 +53,35 @@ def _frequency_lookup(inp: Inputs) -> tuple[DataFrame, list[str], list[str], lis
     return lookup, output, extra, filled
 
 
-def annotate_variants(spark: SparkSession, root: str, edge_elements: bool = False) -> DataFrame:
+def annotate_variants(spark: SparkSession, root: str, edge_elements: bool = False,
+                      **prepared: DataFrame) -> DataFrame:
     """Annotated variant rows of every catalogued block (see the module notes).
 
     Columns: ``block``, the one-base interval ``chrom, start, end``, ``variant_id,
     ref, alt``, one ``tinyint`` count per catalogued track, the ``AF_*`` floats, the
     four evidence flags, ``am_pathogenicity`` and the eight label flags.
+    ``prepared`` passes already written tables on to ``annotate_rows``.
     """
     inp = Inputs(spark, root)
-    return annotate_rows(inp, inp.listed(), edge_elements)
+    return annotate_rows(inp, inp.listed(), edge_elements, **prepared)
 
 
-def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False) -> DataFrame:
+def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *,
+                  site_counts: DataFrame | None = None, evidence: DataFrame | None = None,
+                  scores: DataFrame | None = None) -> DataFrame:
     """Annotate variant rows of whole blocks against the annotation resources of ``inp``.
 
     ``listed`` holds every row of each block it covers, with the block's ``chr``
     (as ``Inputs.listed`` gives them); block spans are computed from these rows.
+    Tables already written by an earlier step are used instead of being derived
+    again: ``site_counts`` from ``site_count_maps`` (covering the listed sites),
+    ``evidence`` from ``prepare_evidence`` and ``scores`` from
+    ``prepare_pathogenicity``.
     """
     rows = listed.select("block", "chr", "chrom", "pos", "variant_id", "ref", "alt")
     freqs, af_out, af_extra, af_filled = _frequency_lookup(inp)
-    evidence = evidence_lookup(inp).filter(F.col("variant_id").isNotNull())
-    scores = score_lookup(inp).filter(F.col("variant_id").isNotNull())
+    evidence = evidence_lookup(inp, evidence).filter(F.col("variant_id").isNotNull())
+    scores = score_lookup(inp, scores).filter(F.col("variant_id").isNotNull())
     af_values = af_extra + af_out
 
     # Lookups.  Rows with a null id match nothing and skip the joins.
@@ -95,7 +103,7 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False) -
     })
 
     # Containing elements, within the span of the block's listed variants.
-    extents = broadcast_if_small(
+    extents = inp.per_block(
         rows.groupBy("block").agg((F.min("pos") - 1).alias("_min_start"),
                                   F.max("pos").alias("_max_end")))
     with_extent = looked.join(extents, "block", "inner")
@@ -116,7 +124,8 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False) -
                      *EVIDENCE_FLAGS, "am_pathogenicity", *LABELS, "other_labels"]
     unique = (flagged.select(*[F.col(f"`{c}`") for c in distinct_cols])
               .repartition("chrom", "pos").distinct())
-    maps = site_count_maps(inp, rows.select("chrom", "pos").distinct())
+    maps = site_counts if site_counts is not None else site_count_maps(
+        inp, rows.select("chrom", "pos").distinct())
     counted = widen_counts(unique.join(maps, ["chrom", "pos"], "left"), "_counts",
                            inp.track_names, dtype="tinyint")
     return to_intervals(counted).select(

@@ -99,15 +99,25 @@ def prepare_pathogenicity(spark: SparkSession, root: str, out: str | None = None
     return spark.read.parquet(path)
 
 
-def evidence_lookup(inp: Inputs) -> DataFrame:
-    """``variant_id`` plus the four evidence flags, from the keyed evidence."""
-    ev = keyed_evidence(inp.table("regulome_evidence"), inp.table("rsid_map"))
+def evidence_lookup(inp: Inputs, keyed: DataFrame | None = None) -> DataFrame:
+    """``variant_id`` plus the four evidence flags, from the keyed evidence.
+
+    ``keyed`` is a table ``prepare_evidence`` wrote; without it the keyed evidence
+    is derived from the input tables.
+    """
+    ev = keyed if keyed is not None else keyed_evidence(
+        inp.table("regulome_evidence"), inp.table("rsid_map"))
     return ev.select(F.col("ID").alias("variant_id"), *EVIDENCE_FLAGS)
 
 
-def score_lookup(inp: Inputs) -> DataFrame:
-    """``variant_id`` plus ``am_pathogenicity``, from the keyed scores."""
-    return keyed_scores(inp.table("missense_scores")).select("variant_id", "am_pathogenicity")
+def score_lookup(inp: Inputs, keyed: DataFrame | None = None) -> DataFrame:
+    """``variant_id`` plus ``am_pathogenicity``, from the keyed scores.
+
+    ``keyed`` is a table ``prepare_pathogenicity`` wrote; without it the keys are
+    built from the input table.
+    """
+    scores = keyed if keyed is not None else keyed_scores(inp.table("missense_scores"))
+    return scores.select("variant_id", "am_pathogenicity")
 
 
 def frequency_defaults(columns) -> dict:

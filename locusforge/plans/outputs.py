@@ -10,28 +10,44 @@ from locusforge.plans.annotate import annotate_variants, write_block_outputs
 from locusforge.plans.blocks import variant_intervals
 from locusforge.plans.common import Inputs
 from locusforge.plans.lookups import convert_evidence, prepare_evidence, prepare_pathogenicity
-from locusforge.plans.tracks import annotate_tracks, export_bed
-from locusforge.sources.sinks import write_annotated_bed, write_collated
+from locusforge.plans.tracks import annotate_tracks, export_bed, site_count_maps
+from locusforge.sources.sinks import write_annotated_bed, write_collated, write_parquet
 
 
 def write_all_outputs(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Build every output for every catalogued block under ``out``; return their paths.
 
-    The keyed lookups are written first and the block annotation reads them back,
-    so each text-to-table conversion happens once.  The annotated blocks are
-    written once and collated from that written table.
+    Work shared by several outputs is written once and read back:
+
+    * the per-site track counts, the costly interval join, feed the track-count
+      BEDs, the block annotation and the genome-wide BED;
+    * the keyed evidence and score tables feed the block annotation;
+    * the written block annotation is collated into the genome-wide table.
+
+    Each written table also ends the lineage of what follows, so a lost executor
+    costs a re-read of that table rather than a re-run of the steps before it.
     """
     paths = {name: os.path.join(out, name) for name in (
-        "variant_intervals", "track_counts", "regulomedb", "regulomedb_with_id",
-        "pathogenicity", "blocks", "all_variants_annotated_complete", "all_variants_bed")}
+        "variant_intervals", "site_counts", "track_counts", "regulomedb",
+        "regulomedb_with_id", "pathogenicity", "blocks", "all_variants_annotated_complete",
+        "all_variants_bed")}
     inp = Inputs(spark, root)
     variant_intervals(spark, root, out=paths["variant_intervals"])
-    write_annotated_bed(annotate_tracks(spark, root), paths["track_counts"], inp.track_names)
+
+    write_parquet(site_count_maps(inp, inp.listed().select("chrom", "pos").distinct()),
+                  paths["site_counts"])
+    site_counts = spark.read.parquet(paths["site_counts"])
+    write_annotated_bed(annotate_tracks(spark, root, site_counts), paths["track_counts"],
+                        inp.track_names)
+
     convert_evidence(spark, root, out=paths["regulomedb"])
-    prepare_evidence(spark, root, evidence=paths["regulomedb"], out=paths["regulomedb_with_id"])
-    prepare_pathogenicity(spark, root, out=paths["pathogenicity"])
-    write_block_outputs(annotate_variants(spark, root), paths["blocks"])
+    evidence = prepare_evidence(spark, root, evidence=paths["regulomedb"],
+                                out=paths["regulomedb_with_id"])
+    scores = prepare_pathogenicity(spark, root, out=paths["pathogenicity"])
+
+    write_block_outputs(annotate_variants(spark, root, site_counts=site_counts,
+                                          evidence=evidence, scores=scores), paths["blocks"])
     write_collated(spark.read.parquet(paths["blocks"]).drop("block"),
                    paths["all_variants_annotated_complete"])
-    export_bed(spark, root, out=paths["all_variants_bed"])
+    export_bed(spark, root, out=paths["all_variants_bed"], site_counts=site_counts)
     return paths

@@ -105,40 +105,46 @@ def site_count_maps(inp: Inputs, sites: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("track", "n"))).alias("_counts"))
 
 
-def with_track_counts(inp: Inputs, rows: DataFrame, dtype: str = "long") -> DataFrame:
+def with_track_counts(inp: Inputs, rows: DataFrame, dtype: str = "long",
+                      maps: DataFrame | None = None) -> DataFrame:
     """Add one count column per catalogued track, in order, to rows with ``chrom, pos``.
 
     Counts are computed once per distinct site and joined back, so repeated rows
-    and alleles at one position do not multiply the interval join.
+    and alleles at one position do not multiply the interval join.  ``maps`` is an
+    already computed ``site_count_maps`` table covering the rows' sites.
     """
-    maps = site_count_maps(inp, rows.select("chrom", "pos").distinct())
+    if maps is None:
+        maps = site_count_maps(inp, rows.select("chrom", "pos").distinct())
     return widen_counts(rows.join(maps, ["chrom", "pos"], "left"), "_counts",
                         inp.track_names, dtype=dtype)
 
 
-def annotate_tracks(spark: SparkSession, root: str) -> DataFrame:
+def annotate_tracks(spark: SparkSession, root: str,
+                    site_counts: DataFrame | None = None) -> DataFrame:
     """Track counts for every variant row of every catalogued block.
 
     One row per variant list row (repeats kept): ``block``, the one-base interval
     ``chrom, start, end``, ``variant_id, ref, alt`` and one count column per
     catalogued track (cell types in name order, then RoCC and UCE).  A variant no
-    interval touches has zeros.
+    interval touches has zeros.  ``site_counts`` is an already computed
+    ``site_count_maps`` table; without it the counts are computed here.
     """
     inp = Inputs(spark, root)
     rows = inp.listed().select("block", "chrom", "pos", "variant_id", "ref", "alt")
-    counted = with_track_counts(inp, rows)
+    counted = with_track_counts(inp, rows, maps=site_counts)
     return to_intervals(counted).select(
         "block", "chrom", "start", "end", "variant_id", "ref", "alt",
         *[F.col(f"`{t}`") for t in inp.track_names])
 
 
-def export_bed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def export_bed(spark: SparkSession, root: str, out: str | None = None,
+               site_counts: DataFrame | None = None) -> DataFrame:
     """The genome-wide track counts, sorted by chromosome as text and then start.
 
     So ``chr10`` precedes ``chr2``.  The global sort range-partitions the rows, so
     the gzip BED parts are written in parallel and read back in order.
     """
-    counts = annotate_tracks(spark, root).drop("block")
+    counts = annotate_tracks(spark, root, site_counts).drop("block")
     ordered = counts.orderBy("chrom", "start", "end", "variant_id", "ref", "alt")
     path = out or work_path(spark, "all_variants_bed")
     write_bed_gz(ordered, path, counts.columns)

@@ -42,5 +42,11 @@ def test_collation_aligns_columns_by_name(spark, tmp_path):
 def test_all_outputs_are_written(spark, tmp_path):
     paths = write_all_outputs(spark, scale_root("sf0.001"), str(tmp_path / "run"))
     collated = spark.read.parquet(paths["all_variants_annotated_complete"])
-    assert collated.count() == annotate_variants(spark, scale_root("sf0.001")).count()
     assert "block" not in collated.columns
+    # The run reuses its written site counts and keyed lookups; the rows must equal
+    # those derived directly from the input tables, repeats included.
+    direct = annotate_variants(spark, scale_root("sf0.001")).drop("block")
+    direct = direct.select(*[f"`{c}`" for c in collated.columns])
+    assert collated.count() == direct.count()
+    assert collated.exceptAll(direct).count() == 0
+    assert direct.exceptAll(collated).count() == 0
