@@ -79,9 +79,13 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
     ``prepare_pathogenicity``.
     """
     rows = listed.select("block", "chr", "chrom", "pos", "variant_id", "ref", "alt")
+    # Fully equal output rows are kept once, so a repeated lookup row adds nothing.
+    # Repeats are removed before the joins (combined within each task first), so a
+    # key stored many times cannot multiply every variant row that matches it.
     freqs, af_out, af_extra, af_filled = _frequency_lookup(inp)
-    evidence = evidence_lookup(inp, evidence).filter(F.col("variant_id").isNotNull())
-    scores = score_lookup(inp, scores).filter(F.col("variant_id").isNotNull())
+    freqs = freqs.distinct()
+    evidence = evidence_lookup(inp, evidence).filter(F.col("variant_id").isNotNull()).distinct()
+    scores = score_lookup(inp, scores).filter(F.col("variant_id").isNotNull()).distinct()
     af_values = af_extra + af_out
 
     # Lookups.  Rows with a null id match nothing and skip the joins.
@@ -117,13 +121,12 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
                                   end="_e_end", extra=on_block)
     flagged = flagged.withColumns({l: F.coalesce(F.col(l), F.lit(False)) for l in LABELS})
 
-    # One row per distinct annotation within a block.  Counts depend on the site
-    # only, so they are joined after the deduplication; partitioning by the site
-    # first lets the deduplication and the count join share one shuffle.
+    # One row per distinct annotation within a block.  Copies are combined within
+    # each task before the shuffle, so a row repeated many times never gathers in
+    # one task.  Counts depend on the site only, so they are joined afterwards.
     distinct_cols = ["block", "chrom", "pos", "variant_id", "ref", "alt", *af_values,
                      *EVIDENCE_FLAGS, "am_pathogenicity", *LABELS, "other_labels"]
-    unique = (flagged.select(*[F.col(f"`{c}`") for c in distinct_cols])
-              .repartition("chrom", "pos").distinct())
+    unique = flagged.select(*[F.col(f"`{c}`") for c in distinct_cols]).distinct()
     maps = site_counts if site_counts is not None else site_count_maps(
         inp, rows.select("chrom", "pos").distinct())
     counted = widen_counts(unique.join(maps, ["chrom", "pos"], "left"), "_counts",

@@ -16,12 +16,11 @@ def _variant(block, vid):
     return (block, chrom, int(pos), vid, ref, alt, None)
 
 
-@pytest.fixture
-def golden(make_tables):
+def _golden_rows() -> dict:
     b1, b2 = "chr1_0_1000", "chr2_0_1000"
     ids1 = ["chr1_100_A_G", "chr1_120_C_T", "chr1_200_G_A", "chr1_201_T_C", "chr1_260_A_C",
             "chr1_300_AT_A", "chr1_300_AT_A", "chr1_900_C_G"]
-    return make_tables(
+    return dict(
         ld_blocks=[("chr1", 0, 1000), ("chr2", 0, 1000)],
         variant_lists=[_variant(b1, v) for v in ids1] + [_variant(b2, "chr2_201_T_C")],
         track_catalog=[("Adipocyte", "adult", "Adipocyte.bed"),
@@ -43,6 +42,11 @@ def golden(make_tables):
     )
 
 
+@pytest.fixture
+def golden(make_tables):
+    return make_tables(**_golden_rows())
+
+
 def _summary(rows):
     out = []
     for r in rows:
@@ -101,3 +105,18 @@ def test_empty_block_gives_no_rows(spark, make_tables):
                        track_catalog=[("RoCC", "conservation", "r.bed.gz")])
     df = annotate_variants(spark, root)
     assert df.count() == 0 and "RoCC" in df.columns
+
+
+def test_heavy_copies_do_not_change_the_annotation(spark, make_tables):
+    # One variant row, one evidence row, one score row, one frequency row and one
+    # element are each stored hundreds of times; fully equal output rows are kept
+    # once, so the annotation is the same as without the copies.
+    rows = _golden_rows()
+    rows["variant_lists"] += [rows["variant_lists"][3]] * 400
+    rows["regulome_evidence"] += [rows["regulome_evidence"][0]] * 300
+    rows["missense_scores"] += [rows["missense_scores"][0]] * 200
+    rows["allele_freqs"] += [rows["allele_freqs"][2]] * 100
+    rows["ccre_elements"] += [rows["ccre_elements"][1]] * 50
+    rows["rsid_map"] += [rows["rsid_map"][0]] * 20
+    root = make_tables(**rows)
+    assert _summary(annotate_variants(spark, root).collect()) == EXPECTED
