@@ -140,9 +140,13 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
 def write_block_outputs(annotated: DataFrame, out: str) -> None:
     """Write one Parquet folder per block, rows sorted by start within it.
 
-    Dynamic partition overwrite replaces only the blocks present in ``annotated``.
+    Rows are range-partitioned on ``(block, start)``, so a large block is split
+    over several tasks, each writing one sorted part; the parts in name order hold
+    the block's rows in start order.  Dynamic partition overwrite replaces only the
+    blocks present in ``annotated``.
     """
-    ordered = annotated.repartition("block").sortWithinPartitions("block", "start")
+    ordered = (annotated.repartitionByRange("block", "start")
+               .sortWithinPartitions("block", "start"))
     write_parquet(ordered, out, partition_by=["block"])
 
 

@@ -134,12 +134,13 @@ def header_names(line: str) -> list[str]:
 
 
 def _first_header(spark: SparkSession, path: str, marker: str) -> str:
-    # Only the first few lines of the file are brought to the driver to name columns.
-    lines = (spark.read.text(path).limit(64).collect())
-    for row in lines:
-        if row.value.startswith(marker):
-            return row.value
-    raise ValueError(f"no header line starting with {marker!r} in {path}")
+    # One header line is brought to the driver to name the columns.  The scan stops
+    # at the first match, which may sit in any part of a folder of parts.
+    found = (spark.read.text(path).filter(F.col("value").startswith(marker))
+             .limit(1).collect())
+    if not found:
+        raise ValueError(f"no header line starting with {marker!r} in {path}")
+    return found[0].value
 
 
 def read_score_tsv(spark: SparkSession, path: str,

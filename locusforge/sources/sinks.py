@@ -44,10 +44,12 @@ def write_bed_gz(df: DataFrame, path: str, columns: Sequence[str],
 
 
 def write_annotated_bed(counts: DataFrame, path: str, track_names: Sequence[str]) -> None:
-    """Write per-block track counts as text, one file per block under a ``#`` header.
+    """Write per-block track counts as text, one folder per block under a ``#`` header.
 
     The header names only the count columns, after six empty fields for the variant
-    columns; the text writer is used because the CSV writer would quote it.
+    columns; the text writer is used because the CSV writer would quote it.  Rows
+    are range-partitioned on the block and start, so a large block is written by
+    several tasks; its parts in name order form the block's file, header first.
     """
     header_text = "#" + "\t" * len(VARIANT_COLUMNS) + "\t".join(track_names)
     fields = [F.col(c).cast("string") for c in VARIANT_COLUMNS] + [
@@ -59,7 +61,7 @@ def write_annotated_bed(counts: DataFrame, path: str, track_names: Sequence[str]
                .select("block", F.lit(0).alias("_order"), F.lit(None).cast("long").alias("_start"),
                        F.lit(header_text).alias("value")))
     (body.unionByName(headers)
-     .repartition("block")
+     .repartitionByRange("block", "_order", "_start")
      .sortWithinPartitions("block", "_order", "_start")
      .select("block", "value")
      .write.mode("overwrite").partitionBy("block").text(path))

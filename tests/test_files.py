@@ -98,15 +98,34 @@ def test_annotated_bed_round_trip(spark, tmp_path):
         "alt string, `Islet_Beta.2` bigint, `Plasma_Cell, IgA` bigint, RoCC bigint")
     out = str(tmp_path / "counts")
     write_annotated_bed(counts, out, names)
-    files = glob.glob(os.path.join(out, "block=b1", "*.txt"))
-    lines = open(files[0]).read().splitlines()
+    files = sorted(glob.glob(os.path.join(out, "block=b1", "*.txt")))
+    lines = [line for f in files for line in open(f).read().splitlines()]
     assert lines[0].startswith("#") and lines[1].split("\t")[1] == "1"
-    back = read_annotated_bed(spark, files[0])
+    back = read_annotated_bed(spark, os.path.join(out, "block=b1"))
     assert back.columns[6:] == names
     assert sorted(tuple(r)[1:] for r in back.collect()) == [
         (1, 2, "chr1_2_C_T", "C", "T", 0, 0, 0), (4, 5, "chr1_5_A_G", "A", "G", 1, 0, 2)]
 
 
+def test_large_block_is_split_into_ordered_parts(spark, tmp_path):
+    rows = [("big", "chr1", p - 1, p, f"chr1_{p}_A_G", "A", "G", p % 3)
+            for p in range(3000, 0, -1)] + [("small", "chr2", 9, 10, "chr2_10_C_T", "C", "T", 1)]
+    counts = spark.createDataFrame(
+        rows, "block string, chrom string, start bigint, end bigint, variant_id string, "
+              "ref string, alt string, RoCC bigint").repartition(4)
+    out = str(tmp_path / "counts")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_annotated_bed(counts, out, ["RoCC"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted(glob.glob(os.path.join(out, "block=big", "*.txt")))
+    assert len(parts) > 1
+    lines = [line for f in parts for line in open(f).read().splitlines()]
+    assert lines[0] == "#\t\t\t\t\t\tRoCC"
+    assert [int(line.split("\t")[1]) for line in lines[1:]] == list(range(3000))
+
+
 def test_bed_gz_gets_one_file_per_block(spark, tmp_path):
     df = spark.createDataFrame([("b1", "chr1", 1, 2), ("b2", "chr2", 3, 4), ("b1", "chr1", 5, 6)],
                                "block string, chrom string, start bigint, end bigint")
