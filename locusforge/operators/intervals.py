@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from locusforge.config import BIN_WIDTH, BLOCK_BIN_WIDTH, BROADCAST_MAX_ROWS
 from locusforge.functions.columns import bin_of, bin_range, has_valid_span
-from locusforge.operators.sizing import broadcast_if_small
+from locusforge.operators.sizing import broadcast_if_small, has_at_most
 
 
 def to_intervals(variants: DataFrame, pos: str = "pos") -> DataFrame:
@@ -52,7 +52,8 @@ def points_in_intervals(points: DataFrame, intervals: DataFrame, *, how: str = "
                         chrom: str = "chrom", pos: str = "pos",
                         start: str = "start", end: str = "end",
                         width: int = BIN_WIDTH, extra=None,
-                        broadcast_max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
+                        broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
+                        size_bound: DataFrame | None = None) -> DataFrame:
     """Join each 1-based point to every interval that holds its base ``pos - 1``.
 
     ``intervals`` must carry ``chrom``, ``start`` and ``end`` under the given names
@@ -63,13 +64,21 @@ def points_in_intervals(points: DataFrame, intervals: DataFrame, *, how: str = "
     Interval tables (tracks, elements) are fixed annotation resources that do not grow
     with the variants, so the exploded side is broadcast when its row count is
     within ``broadcast_max_rows``; the points then join where they already are.
-    Beyond the bound both sides are shuffled on ``(chrom, bin)``.
+    Beyond the bound both sides are shuffled on ``(chrom, bin)``.  When
+    ``intervals`` is an aggregate (copies collapsed, labels pivoted), ``size_bound``
+    names the frame it came from, with the same ``start`` and ``end``: it explodes
+    to at least as many rows, so its count bounds the broadcast side, and the check
+    is a plain scan that stops at the bound instead of a run of the aggregation.
     """
     p = points.withColumn("_bin", bin_of(F.col(pos) - 1, width)).alias("_p")
     i = (explode_bins(intervals, start, end, width, "_bin")
          .withColumnRenamed(chrom, "_ichrom"))
     if broadcast_max_rows is not None:
-        i = broadcast_if_small(i, broadcast_max_rows)
+        if size_bound is None:
+            i = broadcast_if_small(i, broadcast_max_rows)
+        elif has_at_most(explode_bins(size_bound, start, end, width, "_bin"),
+                         broadcast_max_rows):
+            i = F.broadcast(i)
     i = i.alias("_i")
     cond = ((F.col(f"_p.{chrom}") == F.col("_i._ichrom"))
             & (F.col("_p._bin") == F.col("_i._bin"))
@@ -92,10 +101,10 @@ def count_point_overlaps(sites: DataFrame, intervals: DataFrame, key: str = "tra
     repeated interval still counts each time but is joined only once.  Only pairs
     with at least one overlap appear.
     """
-    weighted = (valid_intervals(intervals)
-                .groupBy(key, chrom, "start", "end").agg(F.count(F.lit(1)).alias("_w")))
+    valid = valid_intervals(intervals)
+    weighted = valid.groupBy(key, chrom, "start", "end").agg(F.count(F.lit(1)).alias("_w"))
     pairs = points_in_intervals(sites.select(chrom, pos), weighted, chrom=chrom, pos=pos,
-                                width=width)
+                                width=width, size_bound=valid.select(chrom, "start", "end"))
     return pairs.groupBy(chrom, pos, key).agg(F.sum("_w").alias("n"))
 
 

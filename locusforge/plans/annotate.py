@@ -111,14 +111,16 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
         rows.groupBy("block").agg((F.min("pos") - 1).alias("_min_start"),
                                   F.max("pos").alias("_max_end")))
     with_extent = looked.join(extents, "block", "inner")
+    raw_elements = inp.table("ccre_elements").select("chrom", "start", "end")
     elements = pivot_labels(inp.table("ccre_elements")).withColumnsRenamed(
         {"start": "_e_start", "end": "_e_end"})
     on_block = F.col("_p.chrom") == F.col("_p.chr")
     if not edge_elements:
         on_block = (on_block & (F.col("_i._e_start") > F.col("_p._min_start"))
                     & (F.col("_i._e_end") < F.col("_p._max_end")))
-    flagged = points_in_intervals(with_extent, elements, how="left", start="_e_start",
-                                  end="_e_end", extra=on_block)
+    flagged = points_in_intervals(
+        with_extent, elements, how="left", start="_e_start", end="_e_end", extra=on_block,
+        size_bound=raw_elements.withColumnsRenamed({"start": "_e_start", "end": "_e_end"}))
     flagged = flagged.withColumns({l: F.coalesce(F.col(l), F.lit(False)) for l in LABELS})
 
     # One row per distinct annotation within a block.  Copies are combined within

@@ -184,10 +184,12 @@ def track_enrichment(spark: SparkSession, root: str) -> DataFrame:
     intervals, and ``enrichment`` their ratio (null when the track covers nothing).
     """
     inp = Inputs(spark, root)
-    genome = merge_intervals(inp.catalogue().select(F.col("chr").alias("chrom"), "start", "end"),
-                             ("chrom",)).select("chrom", "start", "end")
-    sites = points_in_intervals(inp.sites(), genome.select("chrom", "start", "end"),
-                                width=BLOCK_BIN_WIDTH).select("chrom", "pos").distinct()
+    ranges = inp.catalogue().select(F.col("chr").alias("chrom"), "start", "end")
+    genome = merge_intervals(ranges, ("chrom",)).select("chrom", "start", "end")
+    # Each bin a merged range touches is touched by one of its parts, so the
+    # catalogue bounds the size of the broadcast side.
+    sites = points_in_intervals(inp.sites(), genome, width=BLOCK_BIN_WIDTH,
+                                size_bound=ranges).select("chrom", "pos").distinct()
     # Two totals, each a single number, become literals of the final projection.
     genome_bases = genome.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
     n_sites = sites.count()
