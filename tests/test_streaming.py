@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from locusforge.plans.annotate import annotate_variants, collate_files
+from locusforge.plans.annotate import annotate_variants, collate_files, write_block_outputs
 from locusforge.plans.outputs import write_all_outputs
 from locusforge.streaming import start_block_annotation
 from tests.conftest import scale_root
@@ -50,3 +54,22 @@ def test_all_outputs_are_written(spark, tmp_path):
     assert collated.count() == direct.count()
     assert collated.exceptAll(direct).count() == 0
     assert direct.exceptAll(collated).count() == 0
+
+
+def test_large_block_is_written_as_ordered_parts(spark, tmp_path):
+    rows = [("big", "chr1", p - 1, p, f"chr1_{p}_A_G") for p in range(4000, 0, -1)]
+    rows += [("small", "chr2", 9, 10, "chr2_10_C_T")]
+    df = spark.createDataFrame(
+        rows, "block string, chrom string, start bigint, end bigint, variant_id string"
+    ).repartition(4)
+    out = str(tmp_path / "blocks")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_block_outputs(df, out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted(glob.glob(os.path.join(out, "block=big", "*.parquet")))
+    assert len(parts) > 1
+    starts = [s for part in parts for s in pq.read_table(part, columns=["start"]).column(0).to_pylist()]
+    assert starts == list(range(4000))
+    assert spark.read.parquet(out).filter(F.col("block") == "small").count() == 1
