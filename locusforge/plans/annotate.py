@@ -54,25 +54,38 @@ def _frequency_lookup(inp: Inputs) -> tuple[DataFrame, list[str], list[str], lis
 
 
 def annotate_variants(spark: SparkSession, root: str, edge_elements: bool = False,
-                      **prepared: DataFrame) -> DataFrame:
+                      **options) -> DataFrame:
     """Annotated variant rows of every catalogued block (see the module notes).
 
     Columns: ``block``, the one-base interval ``chrom, start, end``, ``variant_id,
     ref, alt``, one ``tinyint`` count per catalogued track, the ``AF_*`` floats, the
     four evidence flags, ``am_pathogenicity`` and the eight label flags.
-    ``prepared`` passes already written tables on to ``annotate_rows``.
+    ``options`` (row rules, defaults, already written tables) go to ``annotate_rows``.
     """
     inp = Inputs(spark, root)
-    return annotate_rows(inp, inp.listed(), edge_elements, **prepared)
+    return annotate_rows(inp, inp.listed(), edge_elements, **options)
 
 
 def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *,
+                  collapse: bool = False, af_default: float | None = AF_DEFAULT,
+                  score_default: float | None = SCORE_DEFAULT, count_type: str = "tinyint",
                   site_counts: DataFrame | None = None, evidence: DataFrame | None = None,
                   scores: DataFrame | None = None) -> DataFrame:
     """Annotate variant rows of whole blocks against the annotation resources of ``inp``.
 
     ``listed`` holds every row of each block it covers, with the block's ``chr``
     (as ``Inputs.listed`` gives them); block spans are computed from these rows.
+
+    Options beside the default rules:
+
+    * ``collapse=True`` gives one row per listed variant row of a block: flags and
+      labels are merged with a logical or, frequencies and the score take their
+      largest value (NaN counts as largest, as in Spark's ordering);
+    * ``af_default`` and ``score_default`` fill misses; ``None`` leaves them null, so
+      an unscored variant is told apart from one that scored 0;
+    * ``count_type`` is the type of the count columns; ``tinyint`` fails on a count
+      above 127, ``int`` or ``bigint`` does not.
+
     Tables already written by an earlier step are used instead of being derived
     again: ``site_counts`` from ``site_count_maps`` (covering the listed sites),
     ``evidence`` from ``prepare_evidence`` and ``scores`` from
@@ -100,11 +113,14 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
         "*", *[F.lit(None).cast(dict(freqs.dtypes)[c]).alias(c) for c in af_values],
         *[F.lit(None).cast("boolean").alias(f) for f in EVIDENCE_FLAGS],
         F.lit(None).cast("double").alias("am_pathogenicity"))
-    looked = looked.unionByName(nulls).withColumns({
-        **{c: F.coalesce(F.col(f"`{c}`"), F.lit(AF_DEFAULT).cast("float")) for c in af_filled},
-        **{f: F.coalesce(F.col(f), F.lit(False)) for f in EVIDENCE_FLAGS},
-        "am_pathogenicity": F.coalesce("am_pathogenicity", F.lit(SCORE_DEFAULT)),
-    })
+    fills = {f: F.coalesce(F.col(f), F.lit(False)) for f in EVIDENCE_FLAGS}
+    if af_default is not None:
+        fills.update({c: F.coalesce(F.col(f"`{c}`"), F.lit(af_default).cast("float"))
+                      for c in af_filled})
+    if score_default is not None:
+        fills["am_pathogenicity"] = F.coalesce(
+            "am_pathogenicity", F.lit(score_default).cast("double"))
+    looked = looked.unionByName(nulls).withColumns(fills)
 
     # Containing elements, within the span of the block's listed variants.
     extents = inp.per_block(
@@ -129,10 +145,16 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
     distinct_cols = ["block", "chrom", "pos", "variant_id", "ref", "alt", *af_values,
                      *EVIDENCE_FLAGS, "am_pathogenicity", *LABELS, "other_labels"]
     unique = flagged.select(*[F.col(f"`{c}`") for c in distinct_cols]).distinct()
+    if collapse:
+        unique = unique.groupBy("block", "chrom", "pos", "variant_id", "ref", "alt").agg(
+            *[F.max(F.col(f"`{c}`")).alias(c) for c in af_out],
+            *[F.bool_or(f).alias(f) for f in EVIDENCE_FLAGS],
+            F.max("am_pathogenicity").alias("am_pathogenicity"),
+            *[F.bool_or(l).alias(l) for l in LABELS])
     maps = site_counts if site_counts is not None else site_count_maps(
         inp, rows.select("chrom", "pos").distinct())
     counted = widen_counts(unique.join(maps, ["chrom", "pos"], "left"), "_counts",
-                           inp.track_names, dtype="tinyint")
+                           inp.track_names, dtype=count_type)
     return to_intervals(counted).select(
         "block", "chrom", "start", "end", "variant_id", "ref", "alt",
         *[F.col(f"`{t}`") for t in inp.track_names],

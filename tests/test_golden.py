@@ -120,3 +120,25 @@ def test_heavy_copies_do_not_change_the_annotation(spark, make_tables):
     rows["rsid_map"] += [rows["rsid_map"][0]] * 20
     root = make_tables(**rows)
     assert _summary(annotate_variants(spark, root).collect()) == EXPECTED
+
+
+def test_collapse_gives_one_row_per_listed_variant(spark, golden):
+    rows = _summary(annotate_variants(spark, golden, collapse=True).collect())
+    expected = [r for r in EXPECTED if not (r[0] == "chr1_120_C_T" and r[6] == 0.5)
+                and not (r[0] == "chr1_260_A_C")]
+    expected.append(("chr1_260_A_C", 2, 0, 0, 0.0, (), 0.0, ("CA", "dELS")))
+    assert rows == sorted(expected)
+
+
+def test_defaults_can_leave_misses_null(spark, golden):
+    df = annotate_variants(spark, golden, af_default=None, score_default=None)
+    got = {(r.variant_id, r.AF_AFR, r.am_pathogenicity) for r in df.collect()}
+    assert ("chr1_900_C_G", None, None) in got
+    assert ("chr1_100_A_G", 0.25, None) in got
+    assert ("chr1_120_C_T", None, 0.75) in got
+
+
+def test_count_type_is_an_option(spark, golden):
+    df = annotate_variants(spark, golden, count_type="int")
+    assert dict(df.dtypes)["Adipocyte"] == "int"
+    assert sorted(r.Adipocyte for r in df.collect()) == sorted(r[1] for r in EXPECTED)
