@@ -177,11 +177,16 @@ def write_block_outputs(annotated: DataFrame, out: str) -> None:
 def collate_files(spark: SparkSession, paths, out: str) -> DataFrame:
     """Append per-block Parquet outputs into one table, aligning columns by name.
 
-    Files are read one by one and appended with ``unionByName``, so a column some
-    blocks lack becomes null there instead of being dropped; nothing is imputed,
+    Outputs are grouped by schema (read from their footers), each group is read as
+    one scan, and the groups are appended with ``unionByName``: a column some
+    blocks lack becomes null there instead of being dropped, and an int column
+    meeting a long one is widened rather than rejected.  Nothing is imputed,
     deduplicated or sorted.
     """
-    frames = [spark.read.parquet(p) for p in paths]
+    groups: dict[str, list[str]] = {}
+    for path in paths:
+        groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    frames = [spark.read.parquet(*group) for group in groups.values()]
     write_collated(union_by_name(frames), out)
     return spark.read.parquet(out)
 

@@ -36,11 +36,15 @@ def test_streamed_blocks_equal_batch(spark, tmp_path):
 def test_collation_aligns_columns_by_name(spark, tmp_path):
     a = spark.createDataFrame([("chr1", 1, 0.5)], "chrom string, start bigint, AF_AFR float")
     b = spark.createDataFrame([("chr2", 2)], "chrom string, start bigint")
-    a.write.parquet(str(tmp_path / "a"))
-    b.write.parquet(str(tmp_path / "b"))
-    out = collate_files(spark, [str(tmp_path / "a"), str(tmp_path / "b")], str(tmp_path / "all"))
+    c = spark.createDataFrame([(3, "chr3", 0.25)], "start int, chrom string, AF_AFR float")
+    a2 = spark.createDataFrame([("chr4", 4, 0.75)], "chrom string, start bigint, AF_AFR float")
+    for name, df in (("a", a), ("b", b), ("c", c), ("a2", a2)):
+        df.write.parquet(str(tmp_path / name))
+    paths = [str(tmp_path / n) for n in ("a", "b", "c", "a2")]
+    out = collate_files(spark, paths, str(tmp_path / "all"))
+    assert dict(out.dtypes)["start"] == "bigint"
     assert sorted(tuple(r) for r in out.select("chrom", "start", "AF_AFR").collect()) == [
-        ("chr1", 1, 0.5), ("chr2", 2, None)]
+        ("chr1", 1, 0.5), ("chr2", 2, None), ("chr3", 3, 0.25), ("chr4", 4, 0.75)]
 
 
 def test_all_outputs_are_written(spark, tmp_path):
