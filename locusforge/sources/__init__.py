@@ -8,7 +8,9 @@ from locusforge.sources.files import (
     read_elements_bed,
     read_evidence_tsv,
     read_score_tsv,
+    read_tracks,
     read_variant_list_tsv,
+    track_files,
 )
 
 __all__ = [
@@ -20,5 +22,7 @@ __all__ = [
     "read_elements_bed",
     "read_evidence_tsv",
     "read_score_tsv",
+    "read_tracks",
     "read_variant_list_tsv",
+    "track_files",
 ]

@@ -75,6 +75,31 @@ def read_bed(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     return _tsv(spark, BED3_SCHEMA).csv(paths)
 
 
+def track_name(file_name: str) -> str:
+    """Track name of a BED file: its base name without the ``.bed`` suffix."""
+    base = file_name.rstrip("/").rsplit("/", 1)[-1]
+    return base[: -len(".bed")] if base.endswith(".bed") else base
+
+
+def track_files(spark: SparkSession, adult_dir: str, fetal_dir: str,
+                extra: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Name-to-path mapping of the cell-type tracks found in ``adult_dir``.
+
+    Every ``*.bed`` file of ``adult_dir`` is a track named after the file.  A name
+    containing ``Fetal`` is read from the same file name in ``fetal_dir`` instead.
+    ``extra`` (such as the conservation tracks) is added as given.  The listing goes
+    through Spark's file source, selecting only the paths, so no file is read; just
+    the file names reach the driver.
+    """
+    listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.bed")
+              .load(adult_dir).select("path").collect())
+    names = sorted({track_name(r.path) for r in listed})
+    mapping = {name: f"{(fetal_dir if 'Fetal' in name else adult_dir).rstrip('/')}/{name}.bed"
+               for name in names}
+    mapping.update(extra or {})
+    return mapping
+
+
 def read_tracks(spark: SparkSession, track_paths: Mapping[str, str]) -> DataFrame:
     """Read one BED file per track into one long ``track, chrom, start, end`` table.
 

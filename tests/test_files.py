@@ -18,6 +18,7 @@ from locusforge.sources.files import (
     read_evidence_tsv,
     read_score_tsv,
     read_tracks,
+    track_files,
     read_variant_list_tsv,
 )
 from locusforge.sources.sinks import write_annotated_bed, write_bed_gz
@@ -146,3 +147,23 @@ def test_genome_sort_is_textual_by_chromosome(spark, tmp_path):
     for part in sorted(glob.glob(os.path.join(out, "part-*.gz"))):
         lines += gzip.open(part, "rt").read().splitlines()
     assert lines == ["chr1\t3", "chr1\t9", "chr10\t5", "chr2\t1"]
+
+
+def test_tracks_are_found_in_the_adult_folder(spark, tmp_path):
+    adult, fetal = tmp_path / "adult", tmp_path / "fetal"
+    adult.mkdir()
+    fetal.mkdir()
+    (adult / "Adipocyte.bed").write_text("chr1\t1\t5\textra\n")
+    (adult / "Plasma_Cell, IgA.bed").write_text("chr1\t2\t6\nchr2\t3\t9\n")
+    (adult / "Fetal_Neuron.bed").write_text("chr9\t0\t1\n")
+    (adult / "notes.txt").write_text("not a track\n")
+    (fetal / "Fetal_Neuron.bed").write_text("chr3\t10\t20\n")
+    conservation = {"RoCC": str(tmp_path / "rocc.bed")}
+    (tmp_path / "rocc.bed").write_text("chr1\t0\t100\n")
+    mapping = track_files(spark, str(adult), str(fetal), conservation)
+    assert sorted(mapping) == ["Adipocyte", "Fetal_Neuron", "Plasma_Cell, IgA", "RoCC"]
+    assert mapping["Fetal_Neuron"] == f"{fetal}/Fetal_Neuron.bed"
+    rows = sorted(tuple(r) for r in read_tracks(spark, mapping).collect())
+    assert rows == [("Adipocyte", "chr1", 1, 5), ("Fetal_Neuron", "chr3", 10, 20),
+                    ("Plasma_Cell, IgA", "chr1", 2, 6), ("Plasma_Cell, IgA", "chr2", 3, 9),
+                    ("RoCC", "chr1", 0, 100)]
