@@ -17,8 +17,14 @@ def main() -> None:
     parser.add_argument("out", help="folder to write the outputs into")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--shuffle-partitions", type=int, default=200)
+    parser.add_argument("--checkpoint-dir", default=None,
+                        help="shared folder for checkpoints and work tables, used when the "
+                             "session does not already name one in spark.checkpoint.dir")
     args = parser.parse_args()
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
+    if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir() and not spark.conf.get(
+            "spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     for name, path in write_all_outputs(spark, args.tables, args.out).items():
         print(f"{name}\t{path}")
     spark.stop()
