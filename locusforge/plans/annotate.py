@@ -28,7 +28,7 @@ from locusforge.operators.intervals import points_in_intervals, to_intervals
 from locusforge.operators.reshape import pivot_labels, union_by_name, widen_counts
 from locusforge.operators.sizing import broadcast_if_small
 from locusforge.plans.common import Inputs
-from locusforge.plans.lookups import evidence_lookup, keyed_scores, score_lookup
+from locusforge.plans.lookups import distinct_evidence_flags, keyed_scores, score_lookup
 from locusforge.plans.tracks import site_count_maps
 from locusforge.session import work_path
 from locusforge.sources.sinks import write_collated, write_parquet
@@ -97,7 +97,7 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
     # key stored many times cannot multiply every variant row that matches it.
     freqs, af_out, af_extra, af_filled = _frequency_lookup(inp)
     freqs = freqs.distinct()
-    evidence = evidence_lookup(inp, evidence).filter(F.col("variant_id").isNotNull()).distinct()
+    evidence = distinct_evidence_flags(inp, evidence).filter(F.col("variant_id").isNotNull())
     scores = score_lookup(inp, scores).filter(F.col("variant_id").isNotNull()).distinct()
     af_values = af_extra + af_out
 

@@ -110,6 +110,22 @@ def evidence_lookup(inp: Inputs, keyed: DataFrame | None = None) -> DataFrame:
     return ev.select(F.col("ID").alias("variant_id"), *EVIDENCE_FLAGS)
 
 
+def distinct_evidence_flags(inp: Inputs, keyed: DataFrame | None = None) -> DataFrame:
+    """Distinct ``variant_id`` and flag combinations, for jobs that keep distinct rows.
+
+    Copies in the evidence and in the rsid map are removed before the rsid join
+    (each combined within its tasks first), so repeated rows never multiply there.
+    ``keyed`` is a table ``prepare_evidence`` wrote.
+    """
+    if keyed is not None:
+        return keyed.select(F.col("ID").alias("variant_id"), *EVIDENCE_FLAGS).distinct()
+    ev = (inp.table("regulome_evidence")
+          .select(F.col("rsid").alias("RSID"), *EVIDENCE_FLAGS).distinct())
+    ids = inp.table("rsid_map").select("RSID", "ID").distinct()
+    return (ev.join(ids, "RSID", "inner")
+            .select(F.col("ID").alias("variant_id"), *EVIDENCE_FLAGS).distinct())
+
+
 def score_lookup(inp: Inputs, keyed: DataFrame | None = None) -> DataFrame:
     """``variant_id`` plus ``am_pathogenicity``, from the keyed scores.
 
