@@ -15,7 +15,6 @@ from locusforge.sources.files import (
     read_annotated_bed,
     read_bed,
     read_elements_bed,
-    read_evidence_tsv,
     read_score_tsv,
     read_tracks,
     track_files,
