@@ -20,12 +20,20 @@ def main() -> None:
     parser.add_argument("--checkpoint-dir", default=None,
                         help="shared folder for checkpoints and work tables, used when the "
                              "session does not already name one in spark.checkpoint.dir")
+    parser.add_argument("--edge-elements", action="store_true",
+                        help="also flag elements that reach a block's first or last variant")
+    parser.add_argument("--collapse", action="store_true",
+                        help="merge the rows a variant splits into into one row")
+    parser.add_argument("--count-type", default="tinyint",
+                        help="type of the track count columns (tinyint, int or bigint)")
     args = parser.parse_args()
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir() and not spark.conf.get(
             "spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    for name, path in write_all_outputs(spark, args.tables, args.out).items():
+    paths = write_all_outputs(spark, args.tables, args.out, args.edge_elements,
+                              collapse=args.collapse, count_type=args.count_type)
+    for name, path in paths.items():
         print(f"{name}\t{path}")
     spark.stop()
 

@@ -14,9 +14,13 @@ from locusforge.plans.tracks import annotate_tracks, export_bed, site_count_maps
 from locusforge.sources.sinks import write_annotated_bed, write_collated, write_parquet
 
 
-def write_all_outputs(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+def write_all_outputs(spark: SparkSession, root: str, out: str,
+                      edge_elements: bool = False, **options) -> dict[str, str]:
     """Build every output for every catalogued block under ``out``; return their paths.
 
+    ``edge_elements`` and ``options`` (``collapse``, ``af_default``, ``score_default``,
+    ``count_type``) shape the block annotation as in ``annotate_rows``.
+
     Work shared by several outputs is written once and read back:
 
     * the per-site track counts, the costly interval join, feed the track-count
@@ -45,8 +49,9 @@ def write_all_outputs(spark: SparkSession, root: str, out: str) -> dict[str, str
                                 out=paths["regulomedb_with_id"])
     scores = prepare_pathogenicity(spark, root, out=paths["pathogenicity"])
 
-    write_block_outputs(annotate_variants(spark, root, site_counts=site_counts,
-                                          evidence=evidence, scores=scores), paths["blocks"])
+    annotated = annotate_variants(spark, root, edge_elements, site_counts=site_counts,
+                                  evidence=evidence, scores=scores, **options)
+    write_block_outputs(annotated, paths["blocks"])
     write_collated(spark.read.parquet(paths["blocks"]).drop("block"),
                    paths["all_variants_annotated_complete"])
     export_bed(spark, root, out=paths["all_variants_bed"], site_counts=site_counts)
