@@ -20,12 +20,13 @@ from locusforge.session import work_path
 
 def start_block_annotation(spark: SparkSession, root: str, incoming: str, out: str,
                            checkpoint: str | None = None, available_now: bool = True,
-                           edge_elements: bool = False) -> StreamingQuery:
+                           edge_elements: bool = False, **options) -> StreamingQuery:
     """Start annotating the variant lists that arrive in ``incoming`` into ``out``.
 
     ``root`` holds the annotation resources (catalogue, tracks, elements, lookups).
     With ``available_now`` the query processes what is there and stops; otherwise
-    it keeps watching the folder.
+    it keeps watching the folder.  ``edge_elements`` and ``options`` shape the rows
+    as in ``annotate_rows``.
     """
     inp = Inputs(spark, root)
     schema = inp.table("variant_lists").schema
@@ -34,7 +35,7 @@ def start_block_annotation(spark: SparkSession, root: str, incoming: str, out: s
     def annotate_batch(batch: DataFrame, batch_id: int) -> None:
         cat = inp.small_catalogue().select("block", "chr")
         listed = batch.join(cat, "block", "inner")
-        write_block_outputs(annotate_rows(inp, listed, edge_elements), out)
+        write_block_outputs(annotate_rows(inp, listed, edge_elements, **options), out)
 
     writer = (arriving.writeStream.foreachBatch(annotate_batch)
               .option("checkpointLocation", checkpoint or work_path(spark, "stream-checkpoint")))
