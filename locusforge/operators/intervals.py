@@ -51,8 +51,8 @@ def explode_bins(intervals: DataFrame, start: str = "start", end: str = "end",
 def points_in_intervals(points: DataFrame, intervals: DataFrame, *, how: str = "inner",
                         chrom: str = "chrom", pos: str = "pos",
                         start: str = "start", end: str = "end",
-                        width: int = BIN_WIDTH, extra=None,
-                        broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
+                        width: int = BIN_WIDTH, long_width: int | None = BLOCK_BIN_WIDTH,
+                        extra=None, broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
                         size_bound: DataFrame | None = None) -> DataFrame:
     """Join each 1-based point to every interval that holds its base ``pos - 1``.
 
@@ -61,6 +61,12 @@ def points_in_intervals(points: DataFrame, intervals: DataFrame, *, how: str = "
     ``left``; with ``left`` every point is kept once when no interval holds it.
     ``extra`` is an optional further join condition on the two frames.
 
+    For an inner join, intervals longer than ``long_width`` bases are joined on
+    ``long_width``-wide bins instead, so one very long interval adds a handful of
+    rows rather than one per ``width`` bases; an interval belongs to one tier and a
+    point to one bin per tier, so each pair still meets once.  A left join keeps
+    one tier, since a point must be kept when neither tier holds it.
+
     Interval tables (tracks, elements) are fixed annotation resources that do not grow
     with the variants, so the exploded side is broadcast when its row count is
     within ``broadcast_max_rows``; the points then join where they already are.
@@ -70,6 +76,23 @@ def points_in_intervals(points: DataFrame, intervals: DataFrame, *, how: str = "
     to at least as many rows, so its count bounds the broadcast side, and the check
     is a plain scan that stops at the bound instead of a run of the aggregation.
     """
+    join = dict(how=how, chrom=chrom, pos=pos, start=start, end=end, extra=extra,
+                broadcast_max_rows=broadcast_max_rows)
+    if how != "inner" or long_width is None or long_width <= width:
+        return _binned_join(points, intervals, width=width, size_bound=size_bound, **join)
+    span = F.col(end) - F.col(start)
+    tiers = []
+    for keep, tier_width in ((span <= long_width, width), (span > long_width, long_width)):
+        bound = size_bound.filter(keep) if size_bound is not None else None
+        tiers.append(_binned_join(points, intervals.filter(keep), width=tier_width,
+                                  size_bound=bound, **join))
+    return tiers[0].unionByName(tiers[1])
+
+
+def _binned_join(points: DataFrame, intervals: DataFrame, *, how: str, chrom: str, pos: str,
+                 start: str, end: str, width: int, extra, broadcast_max_rows: int | None,
+                 size_bound: DataFrame | None) -> DataFrame:
+    """One binned point-in-interval join at one bin width (see ``points_in_intervals``)."""
     p = points.withColumn("_bin", bin_of(F.col(pos) - 1, width)).alias("_p")
     i = (explode_bins(intervals, start, end, width, "_bin")
          .withColumnRenamed(chrom, "_ichrom"))
@@ -94,7 +117,8 @@ def points_in_intervals(points: DataFrame, intervals: DataFrame, *, how: str = "
 
 def count_point_overlaps(sites: DataFrame, intervals: DataFrame, key: str = "track",
                          chrom: str = "chrom", pos: str = "pos",
-                         width: int = BIN_WIDTH) -> DataFrame:
+                         width: int = BIN_WIDTH,
+                         long_width: int | None = BLOCK_BIN_WIDTH) -> DataFrame:
     """Count, per site and ``key``, the valid intervals holding the site.
 
     Identical intervals are first collapsed into one row with a multiplicity, so a
@@ -104,7 +128,8 @@ def count_point_overlaps(sites: DataFrame, intervals: DataFrame, key: str = "tra
     valid = valid_intervals(intervals)
     weighted = valid.groupBy(key, chrom, "start", "end").agg(F.count(F.lit(1)).alias("_w"))
     pairs = points_in_intervals(sites.select(chrom, pos), weighted, chrom=chrom, pos=pos,
-                                width=width, size_bound=valid.select(chrom, "start", "end"))
+                                width=width, long_width=long_width,
+                                size_bound=valid.select(chrom, "start", "end"))
     return pairs.groupBy(chrom, pos, key).agg(F.sum("_w").alias("n"))
 
 

@@ -19,7 +19,7 @@ CHROMS = st.sampled_from(["chr1", "chr2", "chr10"])
 interval = st.tuples(st.sampled_from(["A", "B"]), CHROMS, st.integers(0, 400),
                      st.integers(-5, 120))
 point = st.tuples(CHROMS, st.integers(1, 520))
-SETTINGS = settings(max_examples=12, deadline=None,
+SETTINGS = settings(max_examples=16, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
@@ -30,12 +30,12 @@ def _intervals(spark, rows):
 
 @SETTINGS
 @given(st.lists(interval, max_size=30), st.lists(point, max_size=30),
-       st.sampled_from([1, 7, 64, 1024]))
-def test_point_counts_equal_brute_force(spark, intervals, points, width):
+       st.sampled_from([1, 7, 64, 1024]), st.sampled_from([None, 3, 40, 1 << 20]))
+def test_point_counts_equal_brute_force(spark, intervals, points, width, long_width):
     df = _intervals(spark, intervals)
     sites = spark.createDataFrame(points or [("chr1", 1)], "chrom string, pos bigint").distinct()
     got = {(r.chrom, r.pos, r.track): r.n
-           for r in count_point_overlaps(sites, df, width=width).collect()}
+           for r in count_point_overlaps(sites, df, width=width, long_width=long_width).collect()}
     expected = Counter()
     for c, p in set(points or [("chr1", 1)]):
         for t, ic, s, ln in intervals:
@@ -99,3 +99,14 @@ def test_reversed_and_broken_intervals_never_count(spark):
                                "track string, chrom string, start bigint, end bigint")
     sites = spark.createDataFrame([("chr1", 5), ("chr1", 8)], "chrom string, pos bigint")
     assert count_point_overlaps(sites, df).count() == 0
+
+
+def test_very_long_interval_counts_once_per_site(spark):
+    df = _intervals(spark, [("A", "chr1", 0, 50_000_000), ("A", "chr1", 99, 1),
+                            ("B", "chr1", 2_000_000, 3_000_000)])
+    sites = spark.createDataFrame([("chr1", 1), ("chr1", 100), ("chr1", 2_500_000),
+                                   ("chr1", 50_000_001), ("chr2", 5)], "chrom string, pos bigint")
+    got = sorted(tuple(r) for r in count_point_overlaps(sites, df).select(
+        "chrom", "pos", "track", "n").collect())
+    assert got == [("chr1", 1, "A", 1), ("chr1", 100, "A", 2), ("chr1", 2_500_000, "A", 1),
+                   ("chr1", 2_500_000, "B", 1)]
