@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from locusforge.config import BIN_WIDTH, BLOCK_BIN_WIDTH, BROADCAST_MAX_ROWS
@@ -133,27 +133,63 @@ def count_point_overlaps(sites: DataFrame, intervals: DataFrame, key: str = "tra
     return pairs.groupBy(chrom, pos, key).agg(F.sum("_w").alias("n"))
 
 
+TAGGED_BINS_TYPE = "array<struct<_t:int,_b:bigint>>"
+
+
+def _tag_with(tag: int):
+    return lambda b: F.struct(F.lit(tag).alias("_t"), b.alias("_b"))
+
+
+def _tagged_bins(start: str, end: str, tiers) -> Column:
+    """Array of ``(tag, bin)`` for every tier ``(tag, width, applies)`` the row is in."""
+    parts = [F.when(applies, F.transform(bin_range(start, end, width), _tag_with(tag)))
+             .otherwise(F.array().cast(TAGGED_BINS_TYPE))
+             for tag, width, applies in tiers]
+    return F.concat(*parts)
+
+
 def overlapping_pairs(left: DataFrame, right: DataFrame, *, chrom: str = "chrom",
-                      width: int = BIN_WIDTH, lprefix: str = "l_",
-                      rprefix: str = "r_") -> DataFrame:
+                      width: int = BIN_WIDTH, long_width: int | None = BLOCK_BIN_WIDTH,
+                      lprefix: str = "l_", rprefix: str = "r_") -> DataFrame:
     """Pairs of valid intervals of ``left`` and ``right`` that share at least one base.
 
     Both frames carry ``chrom, start, end``; their other columns are prefixed.  Each
     pair is kept only in the bin of ``greatest(left.start, right.start)``, so it
     appears once per pair of rows.
-    """
-    def prep(df: DataFrame, prefix: str) -> DataFrame:
-        renamed = df.select(*[F.col(f"`{c}`").alias(c if c == chrom else prefix + c)
-                              for c in df.columns])
-        return explode_bins(renamed, prefix + "start", prefix + "end", width, "_bin")
 
-    l = prep(left, lprefix)
-    r = prep(right, rprefix)
+    Intervals longer than ``long_width`` bases are binned ``long_width`` wide, so one
+    very long interval adds a handful of rows.  Bins carry a tag naming the kind of
+    pair they serve: short with short on fine bins (0), long left with any right (1)
+    and short left with long right (2) on coarse bins.  Each pair meets under one tag
+    only, in one join, and no tag pairs up all the short intervals of a coarse bin.
+    """
+    if long_width is None or long_width <= width:
+        long_width, tiers_l, tiers_r = width, [(0, width, F.lit(True))], [(0, width, F.lit(True))]
+    else:
+        def long_(prefix):
+            return (F.col(prefix + "end") - F.col(prefix + "start")) > long_width
+        tiers_l = [(0, width, ~long_(lprefix)), (1, long_width, long_(lprefix)),
+                   (2, long_width, ~long_(lprefix))]
+        tiers_r = [(0, width, ~long_(rprefix)), (1, long_width, F.lit(True)),
+                   (2, long_width, long_(rprefix))]
+
+    def prep(df: DataFrame, prefix: str, tiers) -> DataFrame:
+        renamed = valid_intervals(
+            df.select(*[F.col(f"`{c}`").alias(c if c == chrom else prefix + c)
+                        for c in df.columns]), prefix + "start", prefix + "end")
+        tagged = F.explode(_tagged_bins(prefix + "start", prefix + "end", tiers))
+        return renamed.select("*", tagged.alias("_tb")).select(
+            "*", F.col("_tb._t").alias("_t"), F.col("_tb._b").alias("_bin")).drop("_tb")
+
+    l = prep(left, lprefix, tiers_l)
+    r = prep(right, rprefix, tiers_r)
     ls, le, rs, re = (F.col(lprefix + "start"), F.col(lprefix + "end"),
                       F.col(rprefix + "start"), F.col(rprefix + "end"))
-    joined = l.join(r, [chrom, "_bin"], "inner").filter(
-        (ls < re) & (rs < le) & (F.col("_bin") == bin_of(F.greatest(ls, rs), width)))
-    return joined.drop("_bin")
+    tag_width = F.when(F.col("_t") == 0, F.lit(width)).otherwise(F.lit(long_width))
+    first_bin = F.floor(F.greatest(ls, rs) / tag_width).cast("long")
+    joined = l.join(r, [chrom, "_t", "_bin"], "inner").filter(
+        (ls < re) & (rs < le) & (F.col("_bin") == first_bin))
+    return joined.drop("_t", "_bin")
 
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str] = ("track", "chrom"),

@@ -47,11 +47,11 @@ def test_point_counts_equal_brute_force(spark, intervals, points, width, long_wi
 
 @SETTINGS
 @given(st.lists(interval, max_size=25), st.lists(interval, max_size=25),
-       st.sampled_from([1, 16, 1024]))
-def test_overlapping_pairs_equal_brute_force(spark, left, right, width):
+       st.sampled_from([1, 16, 1024]), st.sampled_from([None, 5, 60, 1 << 20]))
+def test_overlapping_pairs_equal_brute_force(spark, left, right, width, long_width):
     l = _intervals(spark, left).withColumn("i", F.monotonically_increasing_id())
     r = _intervals(spark, right).withColumn("j", F.monotonically_increasing_id())
-    pairs = overlapping_pairs(l, r, width=width).collect()
+    pairs = overlapping_pairs(l, r, width=width, long_width=long_width).collect()
     got = Counter((p.chrom, p.l_start, p.l_end, p.r_start, p.r_end) for p in pairs)
     expected = Counter()
     for _, c1, s1, n1 in left:
