@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from locusforge.config import BIN_WIDTH, BLOCK_BIN_WIDTH, BROADCAST_MAX_ROWS
 from locusforge.functions.columns import bin_of, bin_range, has_valid_span
-from locusforge.operators.sizing import broadcast_if_small, has_at_most
+from locusforge.operators.sizing import has_at_most
 
 
 def to_intervals(variants: DataFrame, pos: str = "pos") -> DataFrame:
@@ -76,32 +76,41 @@ def points_in_intervals(points: DataFrame, intervals: DataFrame, *, how: str = "
     to at least as many rows, so its count bounds the broadcast side, and the check
     is a plain scan that stops at the bound instead of a run of the aggregation.
     """
-    join = dict(how=how, chrom=chrom, pos=pos, start=start, end=end, extra=extra,
-                broadcast_max_rows=broadcast_max_rows)
+    join = dict(how=how, chrom=chrom, pos=pos, start=start, end=end, extra=extra)
     if how != "inner" or long_width is None or long_width <= width:
-        return _binned_join(points, intervals, width=width, size_bound=size_bound, **join)
+        small = None
+        if broadcast_max_rows is not None and size_bound is not None:
+            small = has_at_most(explode_bins(size_bound, start, end, width, "_bin"),
+                                broadcast_max_rows)
+        elif broadcast_max_rows is not None:
+            small = has_at_most(explode_bins(intervals, start, end, width, "_bin"),
+                                broadcast_max_rows)
+        return _binned_join(points, intervals, width=width, broadcast=small, **join)
     span = F.col(end) - F.col(start)
-    tiers = []
-    for keep, tier_width in ((span <= long_width, width), (span > long_width, long_width)):
-        bound = size_bound.filter(keep) if size_bound is not None else None
-        tiers.append(_binned_join(points, intervals.filter(keep), width=tier_width,
-                                  size_bound=bound, **join))
-    return tiers[0].unionByName(tiers[1])
+    tiers = ((span <= long_width, width), (span > long_width, long_width))
+    small = None
+    if broadcast_max_rows is not None:
+        # One check covers both tiers: their exploded rows together are within the bound.
+        source = size_bound if size_bound is not None else intervals
+        exploded = [explode_bins(source.filter(keep), start, end, w, "_bin").select("_bin")
+                    for keep, w in tiers]
+        small = has_at_most(exploded[0].unionByName(exploded[1]), broadcast_max_rows)
+    parts = [_binned_join(points, intervals.filter(keep), width=w, broadcast=small, **join)
+             for keep, w in tiers]
+    return parts[0].unionByName(parts[1])
 
 
 def _binned_join(points: DataFrame, intervals: DataFrame, *, how: str, chrom: str, pos: str,
-                 start: str, end: str, width: int, extra, broadcast_max_rows: int | None,
-                 size_bound: DataFrame | None) -> DataFrame:
-    """One binned point-in-interval join at one bin width (see ``points_in_intervals``)."""
+                 start: str, end: str, width: int, extra, broadcast: bool | None) -> DataFrame:
+    """One binned point-in-interval join at one bin width (see ``points_in_intervals``).
+
+    ``broadcast`` says whether the exploded intervals passed the size check.
+    """
     p = points.withColumn("_bin", bin_of(F.col(pos) - 1, width)).alias("_p")
     i = (explode_bins(intervals, start, end, width, "_bin")
          .withColumnRenamed(chrom, "_ichrom"))
-    if broadcast_max_rows is not None:
-        if size_bound is None:
-            i = broadcast_if_small(i, broadcast_max_rows)
-        elif has_at_most(explode_bins(size_bound, start, end, width, "_bin"),
-                         broadcast_max_rows):
-            i = F.broadcast(i)
+    if broadcast:
+        i = F.broadcast(i)
     i = i.alias("_i")
     cond = ((F.col(f"_p.{chrom}") == F.col("_i._ichrom"))
             & (F.col("_p._bin") == F.col("_i._bin"))
