@@ -18,6 +18,7 @@ from locusforge.sources.files import (
     read_score_tsv,
     read_tracks,
     track_files,
+    track_name,
     read_variant_list_tsv,
 )
 from locusforge.sources.sinks import write_annotated_bed, write_bed_gz
@@ -166,3 +167,9 @@ def test_tracks_are_found_in_the_adult_folder(spark, tmp_path):
     assert rows == [("Adipocyte", "chr1", 1, 5), ("Fetal_Neuron", "chr3", 10, 20),
                     ("Plasma_Cell, IgA", "chr1", 2, 6), ("Plasma_Cell, IgA", "chr2", 3, 9),
                     ("RoCC", "chr1", 0, 100)]
+
+
+def test_track_name_drops_folder_and_bed_suffix():
+    assert track_name("/data/adult/Plasma_Cell, IgA.bed") == "Plasma_Cell, IgA"
+    assert track_name("file:/data/adult/Islet_Beta.2.bed") == "Islet_Beta.2"
+    assert track_name("Fetal_Neuron") == "Fetal_Neuron"
