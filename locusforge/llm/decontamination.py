@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from locusforge.llm.arrow import portions
+
 #: Least edit similarity, ``1 - edits / words of the item``, of a benchmark passage.
 SIMILARITY = 0.8
 #: Walks, each with its own random function and its own sampled steps.
@@ -183,7 +185,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame,
 
 def _search(index):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             hits = [sorted(found.items())
                     for found in index.value.find(batch["text"].cast(pa.binary()).to_pylist())]
             at = [k for k, hit in enumerate(hits) if hit]

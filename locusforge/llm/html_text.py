@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from locusforge.llm.arrow import portions
 from locusforge.llm.boosting import BoostedTrees
 
 #: Pages that lend their texts to the training pages, and the number of those.
@@ -257,13 +258,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     model = spark.sparkContext.broadcast(Extractor(texts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                yield pa.record_batch(
-                    [part["page_id"], part["url"],
-                     pa.array(model.value.texts(part["html"].to_pylist()), pa.string())],
-                    names=["page_id", "url", "text"])
+        for batch in portions(batches):
+            texts = model.value.texts(batch["html"].to_pylist())
+            yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
+                                  names=["page_id", "url", "text"])
 
     return pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"),
                         F.col("html").cast("string")).mapInArrow(

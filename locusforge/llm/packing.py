@@ -18,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window, functions as F
 
+from locusforge.llm.arrow import portions
 from locusforge.llm.scratch import Scratch
 
 #: Split pattern of the byte-level vocabulary.
@@ -25,7 +26,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 #: Share of a class's length that a piece may leave unused before it is cut to fit.
 SLACK = 0.01
 #: Encoded words that a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: Pieces that one worker deals out.
 PIECES_PER_WORKER = 200_000
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
@@ -103,7 +104,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for batch in batches:
+        for batch in portions(batches):
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = encoder.encode(text or "") + bytes(4)

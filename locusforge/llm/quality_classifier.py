@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from locusforge.llm.arrow import portions
 from locusforge.llm.quality_rules import histograms, text_counts
 from locusforge.llm.scratch import Scratch
 
@@ -106,7 +107,7 @@ def score(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     score is 0.5.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             texts = batch["text"].cast(pa.binary()).to_pylist()
             yield pa.record_batch(
                 [batch["doc_id"], pa.array(list(map(text_features, texts)), pa.list_(pa.float64()))],

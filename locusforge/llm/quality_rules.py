@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from locusforge.llm.arrow import portions
 from locusforge.llm.scratch import Scratch
 
 #: Frequent words of the reference languages.
@@ -95,7 +96,7 @@ def distances(histogram: np.ndarray, references: np.ndarray) -> np.ndarray:
 
 def _measured(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             texts = batch["text"].cast(pa.binary()).to_pylist()
             counts = np.array([text_counts(t) for t in texts], np.int64).reshape(-1, len(COUNTS))
             classes, common = zip(*map(histograms, texts)) if texts else ((), ())

@@ -15,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from locusforge.llm.arrow import portions
 from locusforge.llm.graph import connected_components
 from locusforge.llm.scratch import Scratch
 
@@ -43,7 +44,7 @@ def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
     """``doc_id, fingerprint`` of every row; a null text has no words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             marks = [fingerprint(text.lower().split() if text else [], shingle)
                      for text in batch["text"].cast(pa.binary()).to_pylist()]
             yield pa.record_batch([batch["doc_id"], pa.array(marks, pa.int64())],
