@@ -24,7 +24,7 @@ def main() -> None:
                         help="also flag elements that reach a block's first or last variant")
     parser.add_argument("--collapse", action="store_true",
                         help="merge the rows a variant splits into into one row")
-    parser.add_argument("--count-type", default="tinyint",
+    parser.add_argument("--count-type", default="int",
                         help="type of the track count columns (tinyint, int or bigint)")
     args = parser.parse_args()
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)

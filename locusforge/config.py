@@ -26,8 +26,5 @@ BIN_WIDTH = 1024
 # Bin width for joins against whole blocks, which span megabases.
 BLOCK_BIN_WIDTH = 1 << 20
 
-# Largest number of rows a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
 # Rows per Parquet row group in the collated genome-wide table.
 COLLATED_ROW_GROUP_ROWS = 100_000

@@ -19,9 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from locusforge.config import BIN_WIDTH, BLOCK_BIN_WIDTH, BROADCAST_MAX_ROWS
+from locusforge.config import BIN_WIDTH, BLOCK_BIN_WIDTH
 from locusforge.functions.columns import bin_of, bin_range, has_valid_span
-from locusforge.operators.sizing import has_at_most
 
 
 def to_intervals(variants: DataFrame, pos: str = "pos") -> DataFrame:
@@ -52,8 +51,7 @@ def points_in_intervals(points: DataFrame, intervals: DataFrame, *, how: str = "
                         chrom: str = "chrom", pos: str = "pos",
                         start: str = "start", end: str = "end",
                         width: int = BIN_WIDTH, long_width: int | None = BLOCK_BIN_WIDTH,
-                        extra=None, broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
-                        size_bound: DataFrame | None = None) -> DataFrame:
+                        extra=None) -> DataFrame:
     """Join each 1-based point to every interval that holds its base ``pos - 1``.
 
     ``intervals`` must carry ``chrom``, ``start`` and ``end`` under the given names
@@ -61,67 +59,36 @@ def points_in_intervals(points: DataFrame, intervals: DataFrame, *, how: str = "
     ``left``; with ``left`` every point is kept once when no interval holds it.
     ``extra`` is an optional further join condition on the two frames.
 
-    For an inner join, intervals longer than ``long_width`` bases are joined on
-    ``long_width``-wide bins instead, so one very long interval adds a handful of
-    rows rather than one per ``width`` bases; an interval belongs to one tier and a
-    point to one bin per tier, so each pair still meets once.  A left join keeps
-    one tier, since a point must be kept when neither tier holds it.
-
-    Interval tables (tracks, elements) are fixed annotation resources that do not grow
-    with the variants, so the exploded side is broadcast when its row count is
-    within ``broadcast_max_rows``; the points then join where they already are.
-    Beyond the bound both sides are shuffled on ``(chrom, bin)``.  When
-    ``intervals`` is an aggregate (copies collapsed, labels pivoted), ``size_bound``
-    names the frame it came from, with the same ``start`` and ``end``: it explodes
-    to at least as many rows, so its count bounds the broadcast side, and the check
-    is a plain scan that stops at the bound instead of a run of the aggregation.
+    In an inner join, intervals longer than ``long_width`` bases are binned
+    ``long_width`` wide, so one very long interval adds a handful of rows rather than
+    one per ``width`` bases.  A point has one bin of each width, tagged with it, and an
+    interval has bins of one width, so each pair meets once in a single join.  A left
+    join keeps one width, since a point must be kept once when no bin of it matches.
+
+    Adaptive execution broadcasts the intervals when they turn out small.
     """
-    join = dict(how=how, chrom=chrom, pos=pos, start=start, end=end, extra=extra)
+    fine = F.struct(F.lit(0).alias("_t"), bin_of(F.col(pos) - 1, width).alias("_b"))
     if how != "inner" or long_width is None or long_width <= width:
-        small = None
-        if broadcast_max_rows is not None and size_bound is not None:
-            small = has_at_most(explode_bins(size_bound, start, end, width, "_bin"),
-                                broadcast_max_rows)
-        elif broadcast_max_rows is not None:
-            small = has_at_most(explode_bins(intervals, start, end, width, "_bin"),
-                                broadcast_max_rows)
-        return _binned_join(points, intervals, width=width, broadcast=small, **join)
-    span = F.col(end) - F.col(start)
-    tiers = ((span <= long_width, width), (span > long_width, long_width))
-    small = None
-    if broadcast_max_rows is not None:
-        # One check covers both tiers: their exploded rows together are within the bound.
-        source = size_bound if size_bound is not None else intervals
-        exploded = [explode_bins(source.filter(keep), start, end, w, "_bin").select("_bin")
-                    for keep, w in tiers]
-        small = has_at_most(exploded[0].unionByName(exploded[1]), broadcast_max_rows)
-    parts = [_binned_join(points, intervals.filter(keep), width=w, broadcast=small, **join)
-             for keep, w in tiers]
-    return parts[0].unionByName(parts[1])
-
-
-def _binned_join(points: DataFrame, intervals: DataFrame, *, how: str, chrom: str, pos: str,
-                 start: str, end: str, width: int, extra, broadcast: bool | None) -> DataFrame:
-    """One binned point-in-interval join at one bin width (see ``points_in_intervals``).
-
-    ``broadcast`` says whether the exploded intervals passed the size check.
-    """
-    p = points.withColumn("_bin", bin_of(F.col(pos) - 1, width)).alias("_p")
-    i = (explode_bins(intervals, start, end, width, "_bin")
-         .withColumnRenamed(chrom, "_ichrom"))
-    if broadcast:
-        i = F.broadcast(i)
-    i = i.alias("_i")
+        bins, tiers = F.array(fine), [(0, width, F.lit(True))]
+    else:
+        long = F.col(end) - F.col(start) > long_width
+        bins = F.array(fine, F.struct(F.lit(1).alias("_t"),
+                                      bin_of(F.col(pos) - 1, long_width).alias("_b")))
+        tiers = [(0, width, ~long), (1, long_width, long)]
+    # A point without a position has bins too: a left join keeps it.
+    p = points.withColumn("_tb", F.explode(bins)).alias("_p")
+    i = (valid_intervals(intervals, start, end)
+         .withColumn("_tb", F.explode(_tagged_bins(start, end, tiers)))
+         .withColumnRenamed(chrom, "_ichrom").alias("_i"))
     cond = ((F.col(f"_p.{chrom}") == F.col("_i._ichrom"))
-            & (F.col("_p._bin") == F.col("_i._bin"))
+            & (F.col("_p._tb._t") == F.col("_i._tb._t"))
+            & (F.col("_p._tb._b") == F.col("_i._tb._b"))
             & (F.col(f"_i.{start}") < F.col(f"_p.{pos}"))
             & (F.col(f"_i.{end}") > F.col(f"_p.{pos}") - 1))
     if extra is not None:
         cond = cond & extra
-    joined = p.join(i, cond, how)
-    keep_p = [F.col(f"_p.`{c}`") for c in points.columns]
-    keep_i = [F.col(f"_i.`{c}`") for c in intervals.columns if c != chrom]
-    return joined.select(*keep_p, *keep_i)
+    return p.join(i, cond, how).select(*[F.col(f"_p.`{c}`") for c in points.columns],
+                                       *[F.col(f"_i.`{c}`") for c in intervals.columns if c != chrom])
 
 
 def count_point_overlaps(sites: DataFrame, intervals: DataFrame, key: str = "track",
@@ -137,8 +104,7 @@ def count_point_overlaps(sites: DataFrame, intervals: DataFrame, key: str = "tra
     valid = valid_intervals(intervals)
     weighted = valid.groupBy(key, chrom, "start", "end").agg(F.count(F.lit(1)).alias("_w"))
     pairs = points_in_intervals(sites.select(chrom, pos), weighted, chrom=chrom, pos=pos,
-                                width=width, long_width=long_width,
-                                size_bound=valid.select(chrom, "start", "end"))
+                                width=width, long_width=long_width)
     return pairs.groupBy(chrom, pos, key).agg(F.sum("_w").alias("n"))
 
 

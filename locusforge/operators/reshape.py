@@ -31,10 +31,18 @@ def widen_counts(df: DataFrame, counts: str, names: Sequence[str], dtype: str =
     """Spread a ``map<name, count>`` column into one column per name, in order.
 
     Counts travel as one map column until this point so that whole-stage code
-    generation is not broken by hundreds of fields.
+    generation is not broken by hundreds of fields.  With ``tinyint``, a count above 127
+    stops the job whatever the session's ANSI setting.
     """
-    cols = [F.coalesce(F.col(counts)[F.lit(n)], F.lit(default)).cast(dtype).alias(n)
-            for n in names]
+    def column(name: str):
+        count = F.coalesce(F.col(counts)[F.lit(name)], F.lit(default))
+        if dtype == "tinyint":
+            count = F.when(count > 127, F.raise_error(F.concat(
+                F.lit(f"count above 127 in {name}: "), count.cast("string"))).cast("long")) \
+                .otherwise(count)
+        return count.cast(dtype).alias(name)
+
+    cols = [column(n) for n in names]
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c != counts], *cols)
 
 

@@ -26,12 +26,11 @@ from pyspark.sql import functions as F
 from locusforge.config import AF_DEFAULT, EVIDENCE_FLAGS, LABELS, POPULATIONS, SCORE_DEFAULT
 from locusforge.operators.intervals import points_in_intervals, to_intervals
 from locusforge.operators.reshape import pivot_labels, union_by_name, widen_counts
-from locusforge.operators.sizing import broadcast_if_small
 from locusforge.plans.common import Inputs
 from locusforge.plans.lookups import distinct_evidence_flags, keyed_scores, score_lookup
 from locusforge.plans.tracks import site_count_maps
 from locusforge.session import work_path
-from locusforge.sources.sinks import write_collated, write_parquet
+from locusforge.sources.sinks import path_exists, write_collated, write_parquet
 
 
 def _frequency_lookup(inp: Inputs) -> tuple[DataFrame, list[str], list[str], list[str]]:
@@ -58,7 +57,7 @@ def annotate_variants(spark: SparkSession, root: str, edge_elements: bool = Fals
     """Annotated variant rows of every catalogued block (see the module notes).
 
     Columns: ``block``, the one-base interval ``chrom, start, end``, ``variant_id,
-    ref, alt``, one ``tinyint`` count per catalogued track, the ``AF_*`` floats, the
+    ref, alt``, one count per catalogued track, the ``AF_*`` floats, the
     four evidence flags, ``am_pathogenicity`` and the eight label flags.
     ``options`` (row rules, defaults, already written tables) go to ``annotate_rows``.
     """
@@ -68,7 +67,7 @@ def annotate_variants(spark: SparkSession, root: str, edge_elements: bool = Fals
 
 def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *,
                   collapse: bool = False, af_default: float | None = AF_DEFAULT,
-                  score_default: float | None = SCORE_DEFAULT, count_type: str = "tinyint",
+                  score_default: float | None = SCORE_DEFAULT, count_type: str = "int",
                   site_counts: DataFrame | None = None, evidence: DataFrame | None = None,
                   scores: DataFrame | None = None) -> DataFrame:
     """Annotate variant rows of whole blocks against the annotation resources of ``inp``.
@@ -83,15 +82,15 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
       largest value (NaN counts as largest, as in Spark's ordering);
     * ``af_default`` and ``score_default`` fill misses; ``None`` leaves them null, so
       an unscored variant is told apart from one that scored 0;
-    * ``count_type`` is the type of the count columns; ``tinyint`` fails on a count
-      above 127, ``int`` or ``bigint`` does not.
+    * ``count_type`` is the type of the count columns; ``tinyint`` takes less room but
+      fails on a count above 127.
 
     Tables already written by an earlier step are used instead of being derived
     again: ``site_counts`` from ``site_count_maps`` (covering the listed sites),
     ``evidence`` from ``prepare_evidence`` and ``scores`` from
     ``prepare_pathogenicity``.
     """
-    rows = listed.select("block", "chr", "chrom", "pos", "variant_id", "ref", "alt")
+    rows = listed.select("block", "chr", "chrom", "pos", "variant_id", "ref", "alt").distinct()
     # Fully equal output rows are kept once, so a repeated lookup row adds nothing.
     # Repeats are removed before the joins (combined within each task first), so a
     # key stored many times cannot multiply every variant row that matches it.
@@ -122,21 +121,7 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
             "am_pathogenicity", F.lit(score_default).cast("double"))
     looked = looked.unionByName(nulls).withColumns(fills)
 
-    # Containing elements, within the span of the block's listed variants.
-    extents = inp.per_block(
-        rows.groupBy("block").agg((F.min("pos") - 1).alias("_min_start"),
-                                  F.max("pos").alias("_max_end")))
-    with_extent = looked.join(extents, "block", "inner")
-    raw_elements = inp.table("ccre_elements").select("chrom", "start", "end")
-    elements = pivot_labels(inp.table("ccre_elements")).withColumnsRenamed(
-        {"start": "_e_start", "end": "_e_end"})
-    on_block = F.col("_p.chrom") == F.col("_p.chr")
-    if not edge_elements:
-        on_block = (on_block & (F.col("_i._e_start") > F.col("_p._min_start"))
-                    & (F.col("_i._e_end") < F.col("_p._max_end")))
-    flagged = points_in_intervals(
-        with_extent, elements, how="left", start="_e_start", end="_e_end", extra=on_block,
-        size_bound=raw_elements.withColumnsRenamed({"start": "_e_start", "end": "_e_end"}))
+    flagged = looked.join(_site_labels(inp, rows, edge_elements), ["block", "chrom", "pos"], "left")
     flagged = flagged.withColumns({l: F.coalesce(F.col(l), F.lit(False)) for l in LABELS})
 
     # One row per distinct annotation within a block.  Copies are combined within
@@ -161,17 +146,38 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
         *[F.col(f"`{c}`") for c in af_out], *EVIDENCE_FLAGS, "am_pathogenicity", *LABELS)
 
 
-def write_block_outputs(annotated: DataFrame, out: str) -> None:
+def _site_labels(inp: Inputs, rows: DataFrame, edge_elements: bool) -> DataFrame:
+    """Label flags of each element that counts at a site of a block.
+
+    One row per ``block, chrom, pos`` and containing element interval, with ``LABELS`` and
+    ``other_labels``.  Elements are matched once per distinct site, whatever the number of
+    its alleles and blocks, and then held against the span of each block's variants.
+    """
+    elements = pivot_labels(inp.table("ccre_elements")).withColumnsRenamed(
+        {"start": "_e_start", "end": "_e_end"})
+    held = points_in_intervals(rows.select("chrom", "pos").distinct(), elements,
+                               start="_e_start", end="_e_end")
+    sites = rows.where("chrom = chr").select("block", "chrom", "pos").distinct()
+    found = sites.join(held, ["chrom", "pos"])
+    if not edge_elements:
+        extents = rows.groupBy("block").agg((F.min("pos") - 1).alias("_min_start"),
+                                            F.max("pos").alias("_max_end"))
+        found = found.join(extents, "block").where(
+            (F.col("_e_start") > F.col("_min_start")) & (F.col("_e_end") < F.col("_max_end")))
+    return found.select("block", "chrom", "pos", *LABELS, "other_labels")
+
+
+def write_block_outputs(annotated: DataFrame, out: str, keep_others: bool = False) -> None:
     """Write one Parquet folder per block, rows sorted by start within it.
 
     Rows are range-partitioned on ``(block, start)``, so a large block is split
     over several tasks, each writing one sorted part; the parts in name order hold
-    the block's rows in start order.  Dynamic partition overwrite replaces only the
-    blocks present in ``annotated``.
+    the block's rows in start order.  ``out`` is replaced; with ``keep_others``, only the
+    blocks present in ``annotated`` are.
     """
     ordered = (annotated.repartitionByRange("block", "start")
                .sortWithinPartitions("block", "start"))
-    write_parquet(ordered, out, partition_by=["block"])
+    write_parquet(ordered, out, partition_by=["block"], keep_others=keep_others)
 
 
 def collate_files(spark: SparkSession, paths, out: str) -> DataFrame:
@@ -206,36 +212,60 @@ def collate_annotations(spark: SparkSession, root: str, out: str | None = None)
 def refresh_blocks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Annotate only the catalogued blocks without a finished output and write them.
 
-    A block is finished when the output manifest records a complete write of it.
-    The new blocks are written under ``out`` (one folder per block) and their rows
-    are returned.
+    A block is finished when a complete write of it is recorded, in the ``block_outputs``
+    table or beside ``out`` in ``<out>_manifest``.  The new blocks are written under ``out``
+    (one folder per block, other blocks stay), each is recorded in that manifest, and their
+    rows are returned.  With nothing to do the result is empty.
     """
     inp = Inputs(spark, root)
-    finished = (inp.table("block_outputs").filter(F.col("complete"))
-                .select("block").distinct())
-    todo = annotate_variants(spark, root).join(
-        broadcast_if_small(finished), "block", "left_anti")
     path = out or work_path(spark, "block_outputs")
-    write_block_outputs(todo, path)
-    return spark.read.parquet(path)
+    manifest = f"{path}_manifest"
+    recorded = inp.table("block_outputs")
+    if path_exists(spark, manifest):
+        recorded = recorded.unionByName(spark.read.schema(recorded.schema).parquet(manifest))
+    # Written down first: the manifest it is derived from changes below.
+    todo_path = work_path(spark, "pending_blocks")
+    write_parquet(inp.catalogue().select("block").distinct().join(
+        recorded.filter("complete").select("block"), "block", "left_anti"), todo_path)
+    todo = spark.read.schema("block string").parquet(todo_path)
+
+    annotated = annotate_rows(inp, inp.listed().join(todo, "block", "left_semi"))
+    write_block_outputs(annotated, path, keep_others=True)
+    written = spark.read.schema(annotated.schema).parquet(path)
+    new = written.join(todo, "block", "left_semi")
+    sizes = (written.select("block", F.col("_metadata.file_path").alias("_file"),
+                            F.col("_metadata.file_size").alias("_bytes"))
+             .distinct().groupBy("block").agg(F.sum("_bytes").alias("n_bytes")))
+    (todo.join(sizes, "block", "left")
+     .select("block", F.concat(F.lit(f"{path}/block="), "block").alias("path"),
+             F.current_timestamp().alias("written_at"), F.lit(True).alias("complete"),
+             F.coalesce("n_bytes", F.lit(0)).alias("n_bytes"))
+     .write.mode("append").parquet(manifest))
+    return new.select(annotated.columns)
 
 
 def annotation_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Per block, how annotation multiplies rows through repeated keys and elements."""
+    n_in = Inputs(spark, root).listed().groupBy("block").agg(
+        F.count(F.lit(1)).alias("n_input_rows"))
+    named = F.when(F.col("variant_id").isNotNull(), F.col("_k"))
+    n_out = (annotate_variants(spark, root).groupBy("block", "variant_id")
+             .agg(F.count(F.lit(1)).alias("_k")).groupBy("block")
+             .agg(F.sum("_k").alias("n_output_rows"),
+                  F.count(F.when(named > 1, 1)).alias("n_split_variants"),
+                  F.coalesce(F.max(named), F.lit(0)).alias("max_rows_per_variant")))
+    return n_out.join(n_in, "block", "left").select(
+        "block", F.coalesce("n_input_rows", F.lit(0)).alias("n_input_rows"), "n_output_rows",
+        "n_split_variants", "max_rows_per_variant")
+
+
+def _labelled(spark: SparkSession, root: str) -> DataFrame:
+    """Listed variants with the labels of their elements; no lookup takes part."""
     inp = Inputs(spark, root)
-    n_in = inp.listed().groupBy("block").agg(F.count(F.lit(1)).alias("n_input_rows"))
-    annotated = annotate_variants(spark, root)
-    per_variant = (annotated.filter(F.col("variant_id").isNotNull())
-                   .groupBy("block", "variant_id").agg(F.count(F.lit(1)).alias("_k"))
-                   .groupBy("block")
-                   .agg(F.sum((F.col("_k") > 1).cast("long")).alias("n_split_variants"),
-                        F.max("_k").alias("max_rows_per_variant")))
-    n_out = annotated.groupBy("block").agg(F.count(F.lit(1)).alias("n_output_rows"))
-    return (n_out.join(n_in, "block", "left").join(per_variant, "block", "left")
-            .select("block", F.coalesce("n_input_rows", F.lit(0)).alias("n_input_rows"),
-                    "n_output_rows",
-                    F.coalesce("n_split_variants", F.lit(0)).alias("n_split_variants"),
-                    F.coalesce("max_rows_per_variant", F.lit(0)).alias("max_rows_per_variant")))
+    rows = inp.listed().select("block", "chr", "chrom", "pos", "variant_id").distinct()
+    labels = _site_labels(inp, rows, edge_elements=False)
+    return rows.join(labels, ["block", "chrom", "pos"], "left").withColumns(
+        {l: F.coalesce(F.col(l), F.lit(False)) for l in LABELS})
 
 
 def _variant_labels(annotated: DataFrame, keys=("variant_id",)) -> DataFrame:
@@ -251,7 +281,7 @@ def _label_rows(df: DataFrame, keys, exprs) -> DataFrame:
 
 def label_variant_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per block with annotated rows and label, the distinct variants flagged with it."""
-    annotated = annotate_variants(spark, root)
+    annotated = _labelled(spark, root)
     per_block = (_variant_labels(annotated, ("block", "variant_id")).groupBy("block")
                  .agg(*[F.sum(F.col(l).cast("long")).alias(l) for l in LABELS]))
     blocks = annotated.select("block").distinct()
@@ -264,7 +294,7 @@ def label_variant_counts(spark: SparkSession, root: str) -> DataFrame:
 def pathogenicity_by_label(spark: SparkSession, root: str) -> DataFrame:
     """Average pathogenicity of scored variants per element label; unscored ones left out."""
     inp = Inputs(spark, root)
-    labels = _variant_labels(annotate_variants(spark, root))
+    labels = _variant_labels(_labelled(spark, root))
     best = (keyed_scores(inp.table("missense_scores"))
             .filter(F.col("variant_id").isNotNull() & F.col("am_pathogenicity").isNotNull())
             .groupBy("variant_id").agg(F.max("am_pathogenicity").alias("_score")))
@@ -283,7 +313,7 @@ def _best_frequencies(inp: Inputs, block_ids: DataFrame) -> DataFrame:
     Values come from frequency rows of the block's chromosome; nulls and NaN are
     ignored, and a population with no value stays null.
     """
-    cat = inp.small_catalogue().select("block", "chr")
+    cat = inp.catalogue().select("block", "chr")
     freqs = inp.table("allele_freqs").select(
         "variant_id", F.col("chrom").alias("chr"),
         *[F.when(~F.isnan(f"AF_{p}"), F.col(f"AF_{p}")).alias(p) for p in POPULATIONS])
@@ -295,7 +325,7 @@ def _best_frequencies(inp: Inputs, block_ids: DataFrame) -> DataFrame:
 def frequency_by_label(spark: SparkSession, root: str) -> DataFrame:
     """Average stored allele frequency per element label and population, defaults ignored."""
     inp = Inputs(spark, root)
-    annotated = annotate_variants(spark, root)
+    annotated = _labelled(spark, root)
     labels = _variant_labels(annotated)
     pairs = annotated.filter(F.col("variant_id").isNotNull()).select("block", "variant_id").distinct()
     values = (_best_frequencies(inp, pairs).groupBy("variant_id")

@@ -37,7 +37,7 @@ def block_extents(spark: SparkSession, root: str) -> DataFrame:
     spans = (inp.table("variant_lists").groupBy("block")
              .agg((F.min("pos") - 1).alias("min_start"), F.max("pos").alias("max_end"),
                   F.count(F.lit(1)).alias("n_rows")))
-    cat = inp.small_catalogue().select("block", F.col("chr").alias("chrom"))
+    cat = inp.catalogue().select("block", F.col("chr").alias("chrom"))
     return spans.join(cat, "block", "inner").select("block", "chrom", "min_start", "max_end", "n_rows")
 
 
@@ -124,7 +124,7 @@ def variant_reasons(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
                            F.lit(True).alias("_known"))
     joined = rows.join(cat, "block", "left")
     known = F.col("_known").isNotNull()
-    alleles_ok = F.col("ref").rlike("^[ACGT]+$") & F.col("alt").rlike("^[ACGT]+$")
+    alleles_ok = F.col("ref").rlike(r"\A[ACGT]+\z") & F.col("alt").rlike(r"\A[ACGT]+\z")
     checks = [
         ("bad_alleles", ~alleles_ok),
         ("bad_id", F.col("variant_id").isNull()
@@ -148,7 +148,7 @@ def validate_variants(spark: SparkSession, root: str, quarantine: str | None = N
     the other jobs still read every row.
     """
     inp = Inputs(spark, root)
-    failing = variant_reasons(inp.table("variant_lists"), inp.small_catalogue()).filter(
+    failing = variant_reasons(inp.table("variant_lists"), inp.catalogue()).filter(
         F.size("reasons") > 0)
     path = quarantine or work_path(spark, "variant_quarantine")
     write_parquet(failing, path)
@@ -163,7 +163,10 @@ def variant_intervals(spark: SparkSession, root: str, out: str | None = None) ->
     """
     inp = Inputs(spark, root)
     rows = inp.listed().select("block", "chrom", "pos", "variant_id", "ref", "alt")
-    intervals = to_intervals(rows)
+    # Written once: the BED files and the returned rows both read it.
+    table = work_path(spark, "intervals")
+    write_parquet(to_intervals(rows), table)
+    intervals = spark.read.parquet(table)
     path = out or work_path(spark, "variant_intervals")
     write_bed_gz(intervals, path, ["chrom", "start", "end", "variant_id", "ref", "alt"],
                  partition_by=["block"])
@@ -191,7 +194,7 @@ def stale_outputs(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     outputs = inp.table("block_outputs")
     latest = outputs.groupBy("block").agg(F.max("written_at").alias("_latest"))
-    known = inp.small_catalogue().select("block", F.lit(True).alias("_known"))
+    known = inp.catalogue().select("block", F.lit(True).alias("_known"))
     joined = outputs.join(latest, "block", "left").join(known, "block", "left")
     reason = (F.when(F.col("_known").isNull(), "uncatalogued")
               .when(F.col("written_at") < F.col("_latest"), "superseded"))

@@ -7,9 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusforge.config import BROADCAST_MAX_ROWS, CONSERVATION_TRACKS
+from locusforge.config import CONSERVATION_TRACKS
 from locusforge.functions.columns import block_id
-from locusforge.operators.sizing import has_at_most
 from locusforge.sources.tables import read_table
 
 
@@ -35,31 +34,12 @@ class Inputs:
         blocks = self.table("ld_blocks")
         return blocks.select(block_id("chr", "start", "end").alias("block"), "chr", "start", "end")
 
-    @cached_property
-    def catalogue_is_small(self) -> bool:
-        """Whether the block catalogue is within the broadcast bound.
-
-        Anything with at most one row per catalogued block (block extents, per-block
-        totals) shares this bound, so the check runs once, on the short catalogue,
-        and never on the variant rows themselves.
-        """
-        return has_at_most(self.table("ld_blocks"), BROADCAST_MAX_ROWS)
-
-    def per_block(self, df: DataFrame) -> DataFrame:
-        """Mark a frame with at most one row per catalogued block for broadcast when
-        the catalogue is within the bound."""
-        return F.broadcast(df) if self.catalogue_is_small else df
-
-    def small_catalogue(self) -> DataFrame:
-        """The catalogue, marked for broadcast once its size is checked."""
-        return self.per_block(self.catalogue())
-
     def listed(self) -> DataFrame:
         """Variant list rows of catalogued blocks, with the block's ``chr`` and range.
 
         Adds ``chr, block_start, block_end``; repeated rows are kept.
         """
-        cat = self.small_catalogue().select(
+        cat = self.catalogue().select(
             "block", "chr", F.col("start").alias("block_start"), F.col("end").alias("block_end"))
         return self.table("variant_lists").join(cat, "block", "inner")
 
@@ -78,5 +58,5 @@ class Inputs:
         return track_column_order(names)
 
     def chromosomes(self) -> DataFrame:
-        """Distinct catalogued chromosome names, marked for broadcast after a size check."""
-        return self.per_block(self.table("ld_blocks").select("chr").distinct())
+        """Distinct catalogued chromosome names."""
+        return self.table("ld_blocks").select("chr").distinct()

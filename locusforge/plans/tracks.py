@@ -144,7 +144,10 @@ def export_bed(spark: SparkSession, root: str, out: str | None = None,
     So ``chr10`` precedes ``chr2``.  The global sort range-partitions the rows, so
     the gzip BED parts are written in parallel and read back in order.
     """
-    counts = annotate_tracks(spark, root, site_counts).drop("block")
+    # Written once: the BED and the returned rows both read it.
+    counted = work_path(spark, "track_counts")
+    write_parquet(annotate_tracks(spark, root, site_counts).drop("block"), counted)
+    counts = spark.read.parquet(counted)
     ordered = counts.orderBy("chrom", "start", "end", "variant_id", "ref", "alt")
     path = out or work_path(spark, "all_variants_bed")
     write_bed_gz(ordered, path, counts.columns)
@@ -186,10 +189,10 @@ def track_enrichment(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     ranges = inp.catalogue().select(F.col("chr").alias("chrom"), "start", "end")
     genome = merge_intervals(ranges, ("chrom",)).select("chrom", "start", "end")
-    # Each bin a merged range touches is touched by one of its parts, so the
-    # catalogue bounds the size of the broadcast side.
-    sites = points_in_intervals(inp.sites(), genome, width=BLOCK_BIN_WIDTH,
-                                size_bound=ranges).select("chrom", "pos").distinct()
+    inside_genome = points_in_intervals(inp.sites(), genome, width=BLOCK_BIN_WIDTH)
+    path = work_path(spark, "genome_sites")  # read for the total and for the overlaps
+    write_parquet(inside_genome.select("chrom", "pos").distinct(), path)
+    sites = spark.read.parquet(path)
     # Two totals, each a single number, become literals of the final projection.
     genome_bases = genome.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
     n_sites = sites.count()

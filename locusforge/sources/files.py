@@ -154,8 +154,9 @@ def read_evidence_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def header_names(line: str) -> list[str]:
-    """Column names of a header line: ``#`` marks removed, split on tabs, empties dropped."""
-    return [name for name in line.strip().replace("#", "").split("\t") if name != ""]
+    """Names of the count columns: the fields after the six variant columns, as written."""
+    fields = line.rstrip("\r\n").removeprefix("#").split("\t")
+    return fields[len(VARIANT_COLUMNS):]
 
 
 def _first_header(spark: SparkSession, path: str, marker: str) -> str:
@@ -188,7 +189,7 @@ def read_annotated_bed(spark: SparkSession, path: str) -> DataFrame:
     """Read a track-count BED whose first line names the count columns.
 
     The six variant columns come first; each name in the header becomes a count
-    column cast to ``tinyint``.
+    column.
     """
     names = header_names(_first_header(spark, path, "#"))
     schema = T.StructType(
@@ -196,5 +197,5 @@ def read_annotated_bed(spark: SparkSession, path: str) -> DataFrame:
          for c in VARIANT_COLUMNS]
         + [T.StructField(n, T.LongType()) for n in names])
     df = _tsv(spark, schema).csv(path)
-    counts: list[Column] = [F.col(f"`{n}`").cast("tinyint").alias(n) for n in names]
+    counts: list[Column] = [F.col(f"`{n}`").cast("int").alias(n) for n in names]
     return df.select(*VARIANT_COLUMNS, *counts)

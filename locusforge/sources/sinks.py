@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusforge.config import COLLATED_ROW_GROUP_ROWS, VARIANT_COLUMNS
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  row_group_rows: int | None = None) -> None:
-    """Write a table as Parquet, replacing only the partitions present in ``df``."""
-    writer = df.write.mode("overwrite")
+                  row_group_rows: int | None = None, keep_others: bool = False) -> None:
+    """Write a table as Parquet, replacing what ``path`` holds.
+
+    With ``keep_others``, only the partitions present in ``df`` are replaced.  The mode is
+    set here, so the session's own overwrite setting makes no difference.
+    """
+    writer = df.write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic" if keep_others else "static")
     if row_group_rows:
         writer = writer.option("parquet.block.row.count.limit", str(row_group_rows))
     if partition_by:
@@ -21,6 +26,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that ``path`` names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_collated(df: DataFrame, path: str) -> None:
     """Write the genome-wide table with fixed-size row groups."""
     write_parquet(df, path, row_group_rows=COLLATED_ROW_GROUP_ROWS)
@@ -36,7 +47,8 @@ def write_bed_gz(df: DataFrame, path: str, columns: Sequence[str],
     out = df.select(*[F.col(f"`{c}`") for c in (*partition_by, *columns)])
     if partition_by:
         out = out.repartition(*partition_by)
-    writer = (out.write.mode("overwrite").option("sep", "\t").option("header", "false")
+    writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+              .option("sep", "\t").option("header", "false")
               .option("compression", "gzip").option("quote", "").option("escape", ""))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -64,4 +76,5 @@ def write_annotated_bed(counts: DataFrame, path: str, track_names: Sequence[str]
      .repartitionByRange("block", "_order", "_start")
      .sortWithinPartitions("block", "_order", "_start")
      .select("block", "value")
-     .write.mode("overwrite").partitionBy("block").text(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("block").text(path))

@@ -33,9 +33,10 @@ def start_block_annotation(spark: SparkSession, root: str, incoming: str, out: s
     arriving = spark.readStream.schema(schema).parquet(incoming)
 
     def annotate_batch(batch: DataFrame, batch_id: int) -> None:
-        cat = inp.small_catalogue().select("block", "chr")
+        cat = inp.catalogue().select("block", "chr")
         listed = batch.join(cat, "block", "inner")
-        write_block_outputs(annotate_rows(inp, listed, edge_elements, **options), out)
+        write_block_outputs(annotate_rows(inp, listed, edge_elements, **options), out,
+                            keep_others=True)
 
     writer = (arriving.writeStream.foreachBatch(annotate_batch)
               .option("checkpointLocation", checkpoint or work_path(spark, "stream-checkpoint")))

@@ -87,6 +87,7 @@ def test_variant_list_reader_takes_block_from_folder(spark, tmp_path):
 
 
 def test_header_names():
+    assert header_names("#\t\t\t\t\t\tA#1\tB\n") == ["A#1", "B"]
     assert header_names("#\t\t\t\t\t\tAdipocyte\tRoCC\n") == ["Adipocyte", "RoCC"]
 
 

@@ -96,7 +96,7 @@ def test_output_schema(spark, golden):
                           "AF_SAS", "ChIP", "Chromatin_accessibility", "QTL", "PWM",
                           "am_pathogenicity", *LABELS]
     types = dict(df.dtypes)
-    assert types["Adipocyte"] == "tinyint" and types["AF_AFR"] == "float"
+    assert types["Adipocyte"] == "int" and types["AF_AFR"] == "float"
     assert types["am_pathogenicity"] == "double" and types["PLS"] == "boolean"
 
 
