@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     grows with the logarithm of the longest path, and a node with many neighbours costs a
     pre-aggregated minimum and a join that adaptive execution can split.
 
-    Returns ``node, component``, with one row for each node that has an edge to another.
+    Returns ``node, component`` for every node that can reach a smaller one.
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                          F.least("a", "b").alias("b"))

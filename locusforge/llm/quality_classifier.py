@@ -22,7 +22,11 @@ from locusforge.llm.scratch import Scratch
 SAMPLE_ROWS = 20_000
 #: Bins into which each feature is cut; every bin has its own weight.
 BINS = 12
-STEPS, RATE, DECAY = 400, 2.0, 1e-4
+#: Share taken off the estimated prior, which errs upwards.
+PRIOR_MARGIN = 0.07
+#: Gradient steps, their length, and the share of each weight that a step takes away; few good
+#: texts take away more.
+STEPS, RATE, DECAY = 400, 2.0, 1e-3
 
 
 def text_features(text: bytes | None) -> list[float]:
@@ -61,6 +65,7 @@ class BinnedModel:
     def fit(self, positive: np.ndarray, unlabelled: np.ndarray, prior: float | None) -> None:
         """Minimise the non-negative risk, or without a prior tell the two samples apart."""
         p, u = self.bins(positive), self.bins(unlabelled)
+        decay = DECAY + 0.1 / len(p)
         for _ in range(STEPS):
             good, any_ = (1 / (1 + np.exp(-self.margin(b))) for b in (p, u))
             if prior is None:
@@ -77,19 +82,26 @@ class BinnedModel:
             step = np.zeros_like(self.weights)
             for k in range(FEATURES):
                 step[k] = (np.bincount(p[:, k], slope_p, BINS) + np.bincount(u[:, k], slope_u, BINS))
-            self.weights += RATE * step - DECAY * self.weights
+            self.weights += RATE * step - decay * self.weights
             self.bias += RATE * (slope_p.sum() + slope_u.sum()) / FEATURES
 
 
 def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """Share of good texts among the unlabelled.
 
-    No part of the unlabelled texts is thinner than the good texts in it, so the least ratio
-    of the two shares, over sets of the highest scores, bounds the prior from above.
+    Where scores are high nearly all texts are good, so the share of all texts above a score is
+    that of the good ones times the prior, and a little more for the bad ones there: the least
+    ratio is taken, less ``PRIOR_MARGIN``.  Each half of the samples is scored by a model that
+    was fitted to tell the two samples apart on the other half.
     """
-    cuts = np.quantile(positive, np.linspace(0, 0.5, 26))
-    ratios = [(unlabelled >= c).mean() / (positive >= c).mean() for c in cuts]
-    return float(np.clip(min(ratios), 0.05, 0.99))
+    ratios = []
+    for half in (0, 1):
+        model = BinnedModel(unlabelled)
+        model.fit(positive[half::2], unlabelled[half::2], None)
+        good, any_ = (model.score(x[1 - half::2]) for x in (positive, unlabelled))
+        ratios += [(any_ >= c).mean() / (good >= c).mean()
+                   for c in np.quantile(good, np.linspace(0.1, 0.5, 9))]
+    return float(np.clip((1 - PRIOR_MARGIN) * min(ratios), 0.05, 0.99))
 
 
 def _sample(rows: DataFrame) -> np.ndarray:
@@ -103,8 +115,8 @@ def score(documents: DataFrame, trusted: DataFrame) -> DataFrame:
 
     ``trusted (doc_id)`` names texts known to be good.  The model is fitted on at most
     ``SAMPLE_ROWS`` of them and as many of all texts; every row of ``documents (doc_id, text)``
-    gets ``doc_id, score``.  A null text counts as empty.  Without any trusted text the
-    score is 0.5.
+    gets ``doc_id, score``.  A null text counts as empty.  With fewer than two
+    trusted texts the score is 0.5.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -118,13 +130,11 @@ def score(documents: DataFrame, trusted: DataFrame) -> DataFrame:
         F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
         measure, "doc_id bigint, features array<double>"), "features")
     positive = _sample(measured.join(trusted.select("doc_id"), "doc_id", "left_semi"))
-    if not len(positive):
+    if len(positive) < 2:
         return measured.select("doc_id", F.lit(0.5).alias("score"))
     unlabelled = _sample(measured)
-    apart = BinnedModel(unlabelled)
-    apart.fit(positive, unlabelled, None)
     model = BinnedModel(unlabelled)
-    model.fit(positive, unlabelled, class_prior(apart.score(positive), apart.score(unlabelled)))
+    model.fit(positive, unlabelled, class_prior(positive, unlabelled))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

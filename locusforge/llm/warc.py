@@ -19,6 +19,8 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from locusforge.llm.scratch import Scratch
+
 #: Payloads below this many bytes are stored each time.
 MIN_SHARED_BYTES = 1000
 #: Captures in one block of the index.
@@ -72,7 +74,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
                          F.octet_length("html").alias("size")).distinct()
     stored = (marks.where(F.col("size") >= MIN_SHARED_BYTES).groupBy("digest")
               .agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
-    copies = marks.join(stored, "digest").where("page_id <> first").select("page_id", "first")
+    # Written first: its real size then decides whether the join has to move any page.
+    copies = Scratch(pages.sparkSession, "page-copies").save(
+        marks.join(stored, "digest").where("page_id <> first").select("page_id", "first"), "copies")
     (pages.join(copies, "page_id", "left")
      .select(_record(F.col("page_id"), F.col("url"), F.col("html"), F.sha1("html"),
                      F.col("first"), date).alias("value"))
