@@ -59,7 +59,9 @@ def test_quality_scores_tell_good_texts(spark):
 
 def test_language_model_scores(spark):
     rng = random.Random(6)
-    rows = [(k, prose(rng, ("en", "de")[k % 2], 80), k % 5 > 0) for k in range(300)]
+    # Word endings tell two invented languages apart, so neighbouring words help.
+    rows = [(k, " ".join(w + ("um", "ix")[k % 2] for w in prose(rng, n=80).split()), k % 5 > 0)
+            for k in range(300)]
     rows += [(900, None, True), (901, "", False), (None, "a null id", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, trained boolean")
     found = {r.doc_id: r for r in language_model.score(table).collect()}
