@@ -241,7 +241,7 @@ def refresh_blocks(spark: SparkSession, root: str, out: str | None = None) -> Da
              F.current_timestamp().alias("written_at"), F.lit(True).alias("complete"),
              F.coalesce("n_bytes", F.lit(0)).alias("n_bytes"))
      .write.mode("append").parquet(manifest))
-    return new.select(annotated.columns)
+    return new.select(*[F.col(f"`{c}`") for c in annotated.columns])
 
 
 def annotation_fanout(spark: SparkSession, root: str) -> DataFrame:

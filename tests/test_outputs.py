@@ -22,7 +22,7 @@ def variant(block, chrom, pos, ref="A", alt="G"):
 
 
 VARIANTS = [variant(IDS[0], "chr1", p) for p in (10, 20, 30)] + [variant(IDS[1], "chr1", 1500)]
-CATALOG = [("Lung", "adult", "Lung.bed")]
+CATALOG = [("Lung", "adult", "Lung.bed"), ("Islet.2", "adult", "Islet.2.bed")]
 
 
 def blocks_of(df):
