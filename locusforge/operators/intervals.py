@@ -218,3 +218,40 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str] = ("track", "chrom
 def covered_bases(merged: DataFrame, keys: Sequence[str] = ("track",)) -> DataFrame:
     """Bases covered per key, from merged (non-overlapping) intervals."""
     return merged.groupBy(*keys).agg(F.sum(F.col("end") - F.col("start")).alias("covered_bases"))
+
+
+def nearest_distances(points: DataFrame, intervals: DataFrame,
+                      chunk: int = BLOCK_BIN_WIDTH) -> DataFrame:
+    """Distance in bases of each 1-based point from its nearest valid interval.
+
+    ``points`` carries ``chrom, pos`` and ``intervals`` ``chrom, start, end``.  Returns
+    ``chrom, pos, distance``: 0 for a point inside an interval, 1 for one right beside it.
+    Points of a chromosome without intervals are left out.
+
+    The largest end among the intervals that start at or before a point tells both whether
+    one holds it and, if none does, where the nearest one before it ends.  As in
+    ``merge_intervals``, chunks are swept in parallel and a summary row per chunk says what
+    lies before and after it.
+    """
+    none = F.lit(None).cast("long")
+    first = (F.col("start") + 1).alias("pos")
+    marks = (valid_intervals(intervals).select("chrom", "start", "end").distinct()
+             .select("chrom", first, F.col("end").alias("_end"), (F.col("start") + 1).alias("_first"))
+             .union(points.filter(F.col("pos").isNotNull()).select("chrom", "pos", none, none))
+             .withColumn("_chunk", bin_of("pos", chunk)))
+    chunks = Window.partitionBy("chrom").orderBy("_chunk")
+    around = marks.groupBy("chrom", "_chunk").agg(
+        F.max("_end").alias("_e"), F.min("_first").alias("_f")).select(
+        "chrom", "_chunk",
+        F.max("_e").over(chunks.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.min("_f").over(chunks.rowsBetween(1, Window.unboundedFollowing)).alias("_after"))
+    order = Window.partitionBy("chrom", "_chunk").orderBy("pos")
+    upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    onwards = order.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    swept = (marks.join(around, ["chrom", "_chunk"])
+             .withColumn("_reach", F.greatest("_before", F.max("_end").over(upto)))
+             .withColumn("_next", F.least("_after", F.min("_first").over(onwards))))
+    back = F.when(F.col("_reach") >= F.col("pos"), 0).otherwise(F.col("pos") - F.col("_reach"))
+    return (swept.filter(F.col("_first").isNull())
+            .select("chrom", "pos", F.least(back, F.col("_next") - F.col("pos")).alias("distance"))
+            .filter(F.col("distance").isNotNull()))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from locusforge.config import BLOCK_BIN_WIDTH
 from locusforge.functions.columns import variant_id
-from locusforge.operators.intervals import to_intervals
+from locusforge.operators.intervals import points_in_intervals, to_intervals
 from locusforge.plans.common import Inputs
 from locusforge.session import work_path
 from locusforge.sources.sinks import write_bed_gz, write_parquet
@@ -155,6 +156,43 @@ def validate_variants(spark: SparkSession, root: str, quarantine: str | None = N
     return spark.read.parquet(path)
 
 
+def rebuild_variant_lists(spark: SparkSession, root: str, out: str | None = None,
+                          quarantine: str | None = None) -> DataFrame:
+    """Clean variant lists: every listed variant once, in the block that holds its position.
+
+    Lowercase alleles become uppercase and identifiers are rebuilt as ``chrom_pos_ref_alt``,
+    so lookups match.  The lists are written as one folder per block, its parts ordered by
+    position.  Rows that no block holds (``outside_blocks``) or whose alleles are not made of
+    A, C, G and T (``bad_alleles``) go to a quarantine table as stored, with their
+    ``reasons``.  ``validate_variants`` finds nothing wrong in the result.
+    """
+    inp = Inputs(spark, root)
+    homes = inp.catalogue().select(F.col("block").alias("_home"), F.col("chr").alias("chrom"),
+                                   "start", "end")
+    placed = points_in_intervals(inp.table("variant_lists").select(*VARIANT_LIST_COLUMNS), homes,
+                                 how="left", width=BLOCK_BIN_WIDTH)
+    alleles = [F.translate(c, "acgt", "ACGT") for c in ("ref", "alt")]
+    spelled = [F.coalesce(a.rlike(r"\A[ACGT]+\z"), F.lit(False)) for a in alleles]
+    reasons = F.array_compact(F.array(
+        F.when(~(spelled[0] & spelled[1]), "bad_alleles"),
+        F.when(F.col("_home").isNull(), "outside_blocks")))
+    # Written once: the lists and the quarantine table both read it.
+    table = work_path(spark, "placed_variants")
+    write_parquet(placed.select(*VARIANT_LIST_COLUMNS, "_home", reasons.alias("reasons")), table)
+    placed = spark.read.parquet(table)
+
+    left_out = placed.filter(F.size("reasons") > 0).select(*VARIANT_LIST_COLUMNS, "reasons")
+    write_parquet(left_out, quarantine or work_path(spark, "unplaced_variants"))
+    lists = placed.filter(F.size("reasons") == 0).select(
+        F.col("_home").alias("block"), "chrom", "pos",
+        variant_id("chrom", "pos", *alleles).alias("variant_id"),
+        alleles[0].alias("ref"), alleles[1].alias("alt")).distinct()
+    path = out or work_path(spark, "variant_lists")
+    write_parquet(lists.repartitionByRange("block", "pos").sortWithinPartitions(
+        "block", "pos", "ref", "alt"), path, partition_by=["block"])
+    return spark.read.schema(lists.schema).parquet(path).select(lists.columns)
+
+
 def variant_intervals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each catalogued block's variant list as one-base intervals ``[pos - 1, pos)``.
 

@@ -246,7 +246,10 @@ def lookup_hit_rates(spark: SparkSession, root: str) -> DataFrame:
             "variant_id", F.lit(1).alias(flag)).distinct()
 
     freq = keys(inp.table("allele_freqs").select("variant_id"), "_f")
-    evidence = keys(evidence_lookup(inp).select("variant_id"), "_e")
+    # Only which ids have evidence matters, so copies on either side never multiply.
+    evidence = keys(inp.table("rsid_map").select("RSID", F.col("ID").alias("variant_id")).join(
+        inp.table("regulome_evidence").select(F.col("rsid").alias("RSID")), "RSID", "left_semi"),
+        "_e")
     score = keys(score_lookup(inp).select("variant_id"), "_s")
     elements = inp.table("ccre_elements").select("chrom", "start", "end")
     contained_sites = points_in_intervals(rows.select("chrom", "pos").distinct(), elements,
