@@ -35,6 +35,7 @@ VARIANT_LIST_SCHEMA = T.StructType([
     T.StructField("variant_id", T.StringType()),
     T.StructField("ref", T.StringType()),
     T.StructField("alt", T.StringType()),
+    T.StructField("filter", T.StringType()),
 ])
 
 # Columns of the evidence table that are not text, with their types.
@@ -121,18 +122,24 @@ def read_elements_bed(spark: SparkSession, path: str) -> DataFrame:
     return _tsv(spark, ELEMENT_SCHEMA).csv(path)
 
 
-def read_variant_list_tsv(spark: SparkSession, root: str, blocks: Iterable[str]) -> DataFrame:
-    """Read ``<root>/<block>/variant_list.tsv`` for each block into one table.
+def read_variant_list_tsv(spark: SparkSession, root: str,
+                          blocks: Iterable[str] | None = None) -> DataFrame:
+    """Read ``<root>/<block>/variant_list.tsv`` of the given or all blocks into one table.
 
-    The header line is skipped and the first five tab-separated fields are taken by
-    position; the block comes from the folder the file lies in.
+    The header line is skipped.  Fields are separated by any white space and taken by
+    position; a sixth one is the variant's ``filter``.  The block comes from the folder the
+    file lies in.
     """
-    paths = [f"{root.rstrip('/')}/{block}/variant_list.tsv" for block in blocks]
-    df = (spark.read.schema(VARIANT_LIST_SCHEMA)
-          .option("sep", "\t").option("header", "true").option("mode", "PERMISSIVE")
-          .csv(paths))
+    paths = [f"{root.rstrip('/')}/{block}/variant_list.tsv"
+             for block in (["*"] if blocks is None else blocks)]
+    # A separator that no line holds keeps each line whole, without its file's header.
+    lines = (spark.read.schema("line string").option("sep", "\u0001").option("quote", "")
+             .option("header", "true").csv(paths))
     block = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1)
-    return df.select(block.alias("block"), *VARIANT_LIST_SCHEMA.fieldNames())
+    fields = F.split(F.trim("line"), r"\s+")
+    return lines.select(block.alias("block"), fields.alias("f")).select(
+        "block", *[F.get("f", F.lit(k)).try_cast(field.dataType).alias(field.name)
+                   for k, field in enumerate(VARIANT_LIST_SCHEMA)])
 
 
 def _cast_by_name(df: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:

@@ -83,7 +83,7 @@ def test_variant_list_reader_takes_block_from_folder(spark, tmp_path):
     (tmp_path / block / "variant_list.tsv").write_text(
         "CHROM\tPOS\tID\tREF\tALT\tFILTER\nchr1\t5\tchr1_5_A_G\tA\tG\tPASS\n")
     row = read_variant_list_tsv(spark, str(tmp_path), [block]).collect()[0]
-    assert tuple(row) == (block, "chr1", 5, "chr1_5_A_G", "A", "G")
+    assert tuple(row) == (block, "chr1", 5, "chr1_5_A_G", "A", "G", "PASS")
 
 
 def test_header_names():
