@@ -22,7 +22,7 @@ from locusforge.llm.arrow import portions
 #: Least edit similarity, ``1 - edits / words of the item``, of a benchmark passage.
 SIMILARITY = 0.8
 #: Walks, each with its own random function and its own sampled steps.
-WALKS = 16
+WALKS = 32
 #: Steps sampled from each walk.
 SAMPLED = 4
 #: Benchmark items looked for in one pass over the documents.
