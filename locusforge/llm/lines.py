@@ -10,6 +10,11 @@ from locusforge.llm.scratch import Scratch
 BOILERPLATE_RATIO = 0.02
 #: Pages that must hold a line before its share is trusted.
 MIN_PAGES = 5
+#: Share of the pages with a line that must differ in their other lines.  Below it they are near
+#: copies of one page, some of which a min-hash takes for new ones.
+LEAST_UNLIKE = 0.1
+#: Min-hash samples that tell pages apart, and the hash around which the last one is taken.
+SAMPLES, CENTRE = 3, 0x52DCE729A0B428DB
 
 
 def _key(line: Column) -> Column:
@@ -21,31 +26,59 @@ def _has_word(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
+def _others(lines: Column, k: int) -> Column:
+    """For each of a page's ``lines``, its key and the least mark ``k`` of the other lines."""
+    least = F.slice(F.array_sort(F.transform(
+        lines, lambda x: F.struct(x["marks"][k].alias("mark"), x["key"].alias("key")))), 1, 2)
+    # Bound once per page: a line's own mark only counts for the other lines.
+    return F.flatten(F.transform(F.array(least), lambda two: F.transform(lines, lambda x: F.struct(
+        F.lit(k).alias("sample"), x["key"].alias("line"),
+        F.when(F.get(two, F.lit(0))["key"] == x["key"], F.get(two, F.lit(1))["mark"])
+        .otherwise(F.get(two, F.lit(0))["mark"]).alias("rest")))))
+
+
+def _marked(line: Column) -> Column:
+    """``key, marks`` of a line: in each sample, the least hash of its pairs of words.
+
+    The samples order the hashes upwards, downwards and by their distance from ``CENTRE``.
+    """
+    words = F.split(F.regexp_replace(line, r"^\s+|\s+$", ""), " ")
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
+    return F.struct(_key(line).alias("key"), F.get(F.transform(F.array(pairs), lambda x: F.array(
+        F.array_min(x), F.bitwise_not(F.array_max(x)),
+        F.array_min(F.transform(x, lambda h: h.bitwiseXOR(F.lit(CENTRE)))))), F.lit(0)).alias("marks"))
+
+
 def boilerplate_lines(pages: DataFrame, host: str, ratio: float, min_pages: int) -> DataFrame:
     """``site, lines``: for each site, the keys of its boilerplate lines.
 
-    Pages with equal texts count as one page, so copies of a page do not turn its content
-    into boilerplate.  A page's lines count once each.  The counts of a site's lines sum to
-    the lines of its pages, so a site has at most ``mean lines per page / ratio`` such lines.
+    A line counts once for all pages that are alike apart from it, so neither copies nor near
+    copies of a page turn its content into boilerplate.  Pages are told apart by the min-hash
+    of their other lines, and most of the samples have to agree on a line.  The pages with a
+    line sum to the lines of the site's pages, so a site has at most a few times
+    ``mean lines per page / ratio`` such lines.
     """
     texts = pages.where(F.col(host).isNotNull() & F.col("text").isNotNull()).select(
         F.col(host).alias("site"), F.md5("text").alias("page"), "text")
     totals = texts.groupBy("site").agg(F.count_distinct("page").alias("pages"))
-    distinct = texts.select(
-        "site", "page",
-        F.array_distinct(F.transform(F.filter(F.split("text", "\n"), _has_word), _key))
-        .alias("lines"))
-    counts = (distinct.groupBy("site", "page").agg(F.any_value("lines").alias("lines"))
-              .select("site", F.explode("lines").alias("line"))
-              .groupBy("site", "line").agg(F.count("*").alias("n"))
-              .where(F.col("n") >= min_pages))
+    distinct = texts.select("site", "page", F.array_distinct(F.transform(
+        F.filter(F.split("text", "\n"), _has_word), _marked)).alias("lines"))
+    held = (distinct.groupBy("site", "page").agg(F.any_value("lines").alias("lines"))
+            .select("site", F.inline(F.concat(*(_others(F.col("lines"), k)
+                                                for k in range(SAMPLES))))))
+    counts = (held.groupBy("site", "sample", "line", "rest").agg(F.count("*").alias("alike"))
+              .groupBy("site", "sample", "line")
+              .agg(F.count("*").alias("n"), F.sum("alike").alias("holders"))
+              .where((F.col("n") >= min_pages) & (F.col("n") > LEAST_UNLIKE * F.col("holders"))))
     return (counts.join(totals, "site").where(F.col("n") > ratio * F.col("pages"))
+            .groupBy("site", "line").count().where(F.col("count") > SAMPLES // 2)
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
 
 def drop_boilerplate(documents: DataFrame, host: str = "source",
                      ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Remove from every text the lines that more than ``ratio`` of its site's pages hold.
+    Near copies of a page count as one page that holds them.
 
     Returns every row and column of ``documents`` with the remaining lines in ``text``, and
     ``dropped_lines``, the number removed (an existing column of that name is replaced).

@@ -97,6 +97,21 @@ def test_frequent_lines_of_a_site_are_dropped(spark):
     assert found == want
 
 
+def test_near_copies_of_a_page_keep_their_lines(spark):
+    rng = random.Random(8)
+
+    def page(n):
+        return [" ".join(rng.choices(WORDS, k=40)) for _ in range(n)]
+
+    article, rows = page(20), []
+    for k in range(100):  # every third page is the article with one line of its own
+        own = list(article) if k % 3 == 0 else page(8)
+        own[k % len(own)] = " ".join(rng.choices(WORDS, k=40))
+        rows.append((k, "\n".join(["home news contact", *own]), "a"))
+    found = {r.doc_id: r.text for r in lines.drop_boilerplate(docs(spark, rows)).collect()}
+    assert found == {k: t.partition("\n")[2] for k, t, _ in rows}
+
+
 def test_passages_within_the_similarity_are_found(spark):
     rng = random.Random(5)
     items = [(k, " ".join(rng.choices(WORDS, k=rng.randint(16, 60)))) for k in range(60)]
