@@ -9,6 +9,7 @@ keys of a locality-sensitive index, and what meets there is verified word by wor
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import repeat
@@ -27,6 +28,8 @@ WALKS = 32
 SAMPLED = 4
 #: Benchmark items looked for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
+#: What a pass returns for each document row with a passage; ``digest`` is that of its text.
+FOUND = "doc_id bigint, digest binary, item_ids array<bigint>, similarity array<double>"
 
 #: Bytes that separate words: everything in ASCII but letters and digits.
 _SPACED = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -166,33 +169,49 @@ def find_passages(documents: DataFrame, benchmark: DataFrame,
     items count once.
 
     The items are looked for in blocks of fixed size, each in a pass over the documents, so
-    that what a task holds does not grow with the benchmark.
+    that what a task holds does not grow with the benchmark.  The finds of all passes are then
+    merged by row; rows with equal ids and texts have equal finds, so only their number is kept.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     rows = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")) \
         .where("item_id is not null and text is not null").distinct().toLocalIterator()
-    schema = "doc_id bigint, item_ids array<bigint>, similarity array<double>"
-    found = None
+    found, passes = None, 0
     while block := [tuple(row) for _, row in zip(range(ITEMS_PER_PASS), rows)]:
         index = spark.sparkContext.broadcast(PassageIndex(sorted(block), similarity))
-        part = texts.mapInArrow(_search(index), schema)
-        found = part if found is None else found.union(part)
+        part = texts.mapInArrow(_search(index), FOUND).withColumn("pass", F.lit(passes))
+        found, passes = part if found is None else found.union(part), passes + 1
     if found is None:
-        return spark.createDataFrame([], schema)
-    return found
+        return spark.createDataFrame(
+            [], "doc_id bigint, item_ids array<bigint>, similarity array<double>")
+    return _merge(found)
+
+
+def _merge(found: DataFrame) -> DataFrame:
+    """One row per document row from the finds of all passes, with the best of each item."""
+    rows = (found.groupBy("doc_id", "digest", "pass")
+            .agg(F.count("*").alias("copies"),
+                 F.any_value(F.arrays_zip("item_ids", "similarity")).alias("hits"))
+            .groupBy("doc_id", "digest")
+            .agg(F.max("copies").alias("copies"), F.flatten(F.collect_list("hits")).alias("hits"))
+            .withColumn("item_ids", F.array_sort(F.array_distinct("hits.item_ids"))))
+    best = F.transform("item_ids", lambda i: F.array_max(
+        F.filter("hits", lambda hit: hit["item_ids"] == i)["similarity"]))
+    return rows.select("doc_id", "item_ids", best.alias("similarity"),
+                       F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
 
 
 def _search(index):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            hits = [sorted(found.items())
-                    for found in index.value.find(batch["text"].cast(pa.binary()).to_pylist())]
+            texts = batch["text"].cast(pa.binary()).to_pylist()
+            hits = [sorted(found.items()) for found in index.value.find(texts)]
             at = [k for k, hit in enumerate(hits) if hit]
             yield pa.record_batch(
                 [batch["doc_id"].take(pa.array(at, pa.int64())),
+                 pa.array([hashlib.sha256(texts[k]).digest() for k in at], pa.binary()),
                  pa.array([[i for i, _ in hits[k]] for k in at], pa.list_(pa.int64())),
                  pa.array([[s for _, s in hits[k]] for k in at], pa.list_(pa.float64()))],
-                names=["doc_id", "item_ids", "similarity"])
+                names=["doc_id", "digest", "item_ids", "similarity"])
 
     return run

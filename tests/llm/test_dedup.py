@@ -135,6 +135,19 @@ def test_passages_within_the_similarity_are_found(spark):
     assert decontamination.find_passages(docs(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_passages_of_several_passes_are_merged_by_row(spark, monkeypatch):
+    rng = random.Random(11)
+    items = [(k, " ".join(rng.choices(WORDS, k=30))) for k in range(5)]
+    both, last = f"{items[0][1]} {items[3][1]} {items[4][1]}", items[4][1]
+    rows = [(1, both, "a"), (1, both, "a"), (1, last, "a"), (None, both, "a"), (2, "none", "a")]
+    benchmark = spark.createDataFrame([*items, (4, items[1][1])], "item_id long, text string")
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 2)
+    found = decontamination.find_passages(docs(spark, rows), benchmark).collect()
+    assert sorted((r.doc_id or 0, r.item_ids, r.similarity) for r in found) == [
+        (0, [0, 3, 4], [1, 1, 1]), (1, [0, 3, 4], [1, 1, 1]), (1, [0, 3, 4], [1, 1, 1]),
+        (1, [4], [1])]
+
+
 def test_edit_distance_to_a_prefix():
     def plain(a, b):
         row = list(range(len(b) + 1))
