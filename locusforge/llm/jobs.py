@@ -9,15 +9,15 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from locusforge.llm import (decontamination, html_text, language_model, lines, packing,
-                            quality_classifier, quality_rules, simhash, warc)
+from locusforge.llm import (decontamination, html_text, language_model, lexical_search, lines,
+                            packing, quality_classifier, quality_rules, simhash, token_counts, warc)
 from locusforge.session import work_path
 from locusforge.sources.tables import read_table
 
 
-def vocabulary_file() -> str:
-    """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary, by default the byte-level one, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int) -> Column:
@@ -76,3 +76,16 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the items found."""
     return decontamination.find_passages(read_table(spark, sf_dir, "documents"),
                                          read_table(spark, sf_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 4096 tokens."""
+    counts = token_counts.count_tokens(read_table(spark, sf_dir, "documents"),
+                                       vocabulary_file("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.search(read_table(spark, sf_dir, "documents"),
+                                 read_table(spark, sf_dir, "benchmark"), k=10)
