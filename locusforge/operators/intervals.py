@@ -91,21 +91,48 @@ def points_in_intervals(points: DataFrame, intervals: DataFrame, *, how: str = "
                                        *[F.col(f"_i.`{c}`") for c in intervals.columns if c != chrom])
 
 
+def coverage_segments(intervals: DataFrame, keys: Sequence[str] = ("track", "chrom"),
+                      start: str = "start", end: str = "end", chunk: int = BLOCK_BIN_WIDTH,
+                      every_cut: bool = False) -> DataFrame:
+    """Cut each key's valid intervals into disjoint segments of equal depth.
+
+    Returns ``*keys, start, end, depth``; ``depth`` counts the intervals that hold the
+    segment, repeats included, and is never 0.  With ``every_cut``, segments also end where
+    as many intervals end as begin, so that the same ones hold all of a segment.
+
+    The depth is a running sum: one more where an interval starts, one less where it ends.
+    Intervals are clipped to chunks of fixed width, so chunks are swept in parallel and need
+    nothing of one another.  Segments end at the borders of chunks too.
+    """
+    keys = [*keys, "_chunk"]
+    low, high = F.col("_chunk") * chunk, (F.col("_chunk") + 1) * chunk
+    edges = F.array(F.struct(F.greatest(start, low).alias("_at"), F.lit(1).alias("_by")),
+                    F.struct(F.least(end, high).alias("_at"), F.lit(-1).alias("_by")))
+    cuts = (explode_bins(intervals, start, end, chunk, "_chunk").select(*keys, F.inline(edges))
+            .groupBy(*keys, "_at").agg(F.sum("_by").alias("_by")))
+    if not every_cut:
+        cuts = cuts.filter(F.col("_by") != 0)
+    order = Window.partitionBy(*keys).orderBy("_at")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (cuts.select(*keys[:-1], F.col("_at").alias(start), F.lead("_at").over(order).alias(end),
+                        F.sum("_by").over(upto).alias("depth"))
+            .filter(F.col("depth") > 0))
+
+
 def count_point_overlaps(sites: DataFrame, intervals: DataFrame, key: str = "track",
                          chrom: str = "chrom", pos: str = "pos",
                          width: int = BIN_WIDTH,
                          long_width: int | None = BLOCK_BIN_WIDTH) -> DataFrame:
-    """Count, per site and ``key``, the valid intervals holding the site.
+    """Count, per distinct site and ``key``, the valid intervals holding the site.
 
-    Identical intervals are first collapsed into one row with a multiplicity, so a
-    repeated interval still counts each time but is joined only once.  Only pairs
-    with at least one overlap appear.
+    The intervals are first cut into disjoint segments with a depth.  A site lies in at most
+    one segment of a key and takes its depth, so a hot spot of many intervals still gives one
+    joined row, and nothing is counted after the join.  Only pairs with at least one overlap
+    appear.
     """
-    valid = valid_intervals(intervals)
-    weighted = valid.groupBy(key, chrom, "start", "end").agg(F.count(F.lit(1)).alias("_w"))
-    pairs = points_in_intervals(sites.select(chrom, pos), weighted, chrom=chrom, pos=pos,
-                                width=width, long_width=long_width)
-    return pairs.groupBy(chrom, pos, key).agg(F.sum("_w").alias("n"))
+    segments = coverage_segments(intervals, (key, chrom)).withColumnRenamed("depth", "n")
+    return points_in_intervals(sites.select(chrom, pos), segments, chrom=chrom, pos=pos,
+                               width=width, long_width=long_width).select(chrom, pos, key, "n")
 
 
 TAGGED_BINS_TYPE = "array<struct<_t:int,_b:bigint>>"

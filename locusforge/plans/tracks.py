@@ -9,6 +9,7 @@ from locusforge.config import BLOCK_BIN_WIDTH, CONSERVATION_TRACKS, LABELS
 from locusforge.functions.columns import has_valid_span
 from locusforge.operators.intervals import (
     count_point_overlaps,
+    coverage_segments,
     covered_bases,
     merge_intervals,
     overlapping_pairs,
@@ -161,6 +162,36 @@ def merge_track_intervals(spark: SparkSession, root: str) -> DataFrame:
         "track", "chrom", "start", "end", "n_merged")
 
 
+def track_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Longest stretches of the genome covered by the same tracks, and the sites in them.
+
+    Returns ``chrom, start, end``, the ``tracks`` that cover every base of the segment, in name
+    order, and ``n_sites``, the distinct variant sites in it.  All valid intervals count, also
+    of tracks outside the catalogue.  Bases that no track covers belong to no segment.
+
+    The ends of all tracks' merged intervals cut the genome into pieces.  The first base of a
+    piece tells its tracks, and touching pieces with equal tracks are joined again.
+    """
+    inp = Inputs(spark, root)
+    # Written once each: cuts and tracks read the merged intervals, sites and result the segments.
+    path = work_path(spark, "merged_intervals")
+    write_parquet(merge_intervals(countable_intervals(inp), ("track", "chrom")).select(
+        "track", "chrom", "start", "end"), path)
+    merged = spark.read.parquet(path)
+    pieces = coverage_segments(merged, ("chrom",), every_cut=True).withColumn(
+        "pos", F.col("start") + 1)
+    tracks = (points_in_intervals(pieces.select("chrom", "pos"), merged)
+              .groupBy("chrom", "pos").agg(F.array_sort(F.collect_set("track")).alias("tracks")))
+    path = work_path(spark, "track_segments")
+    write_parquet(merge_intervals(pieces.join(tracks, ["chrom", "pos"]), ("chrom", "tracks")).select(
+        "chrom", "start", "end", "tracks"), path)
+    segments = spark.read.parquet(path)
+    sites = (points_in_intervals(inp.sites(), segments.select("chrom", "start", "end"))
+             .groupBy("chrom", "start").agg(F.count(F.lit(1)).alias("n_sites")))
+    return segments.join(sites, ["chrom", "start"], "left").select(
+        "chrom", "start", "end", "tracks", F.coalesce("n_sites", F.lit(0)).alias("n_sites"))
+
+
 def track_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per catalogued track: valid intervals, bases covered and variant rows overlapped."""
     inp = Inputs(spark, root)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from locusforge.operators.intervals import (
     count_point_overlaps,
+    coverage_segments,
     merge_intervals,
     overlapping_pairs,
     points_in_intervals,
@@ -85,6 +86,30 @@ def test_merge_equals_coverage_runs(spark, intervals, chunk):
     assert got == sorted(expected)
 
 
+@settings(SETTINGS, max_examples=6)
+@given(st.lists(interval, max_size=30), st.sampled_from([1, 16, 100, 1 << 20]), st.booleans())
+def test_coverage_segments_hold_each_base_once(spark, intervals, chunk, every_cut):
+    segments = coverage_segments(_intervals(spark, intervals), chunk=chunk, every_cut=every_cut)
+    depth = Counter((t, c, base) for t, c, s, ln in intervals for base in range(s, s + ln))
+    rows = segments.collect()
+    assert Counter({(r.track, r.chrom, base): r.depth for r in rows
+                    for base in range(r.start, r.end)}) == depth
+    assert sum(r.end - r.start for r in rows) == len(depth)
+    edges = {(t, c, e) for t, c, s, ln in intervals if ln > 0 for e in (s, s + ln)}
+    starts = {(r.track, r.chrom, r.start) for r in rows}
+    assert starts == {(t, c, e) for t, c, e in depth if e % chunk == 0 or (t, c, e) in edges and (
+        every_cut or depth[t, c, e] != depth[t, c, e - 1])}
+
+
+def test_a_hot_spot_gives_one_joined_row_per_track(spark):
+    """A thousand intervals over one site meet it once, in one segment with their number."""
+    rows = _intervals(spark, [("A", "chr1", k, 2000 - k) for k in range(1000)])
+    sites = spark.createDataFrame([("chr1", 1500)], "chrom string, pos bigint")
+    segments = coverage_segments(rows)
+    assert [tuple(r) for r in points_in_intervals(sites, segments).select("track", "depth").collect()] \
+        == [tuple(r) for r in count_point_overlaps(sites, rows).select("track", "n").collect()] == [("A", 1000)]
+
+
 def test_left_containment_keeps_every_point(spark):
     points = spark.createDataFrame([("chr1", 5), ("chr1", 50), ("chr2", 5)], "chrom string, pos bigint")
     elements = spark.createDataFrame([("chr1", 0, 10, "x"), ("chr1", 4, 5, "y")],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 import pytest
 
@@ -71,4 +72,4 @@ def test_plans_use_binned_equi_joins(spark, build, capsys):
     build(spark, scale_root("sf0.001")).explain(mode="formatted")
     plan = capsys.readouterr().out
     assert not any(word in plan for word in FORBIDDEN)
-    assert "_bin" in plan
+    assert re.search(r"keys \[\d\]: \[.*_tb#\d+\._b", plan)  # the bins are join keys
