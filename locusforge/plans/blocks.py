@@ -156,6 +156,37 @@ def validate_variants(spark: SparkSession, root: str, quarantine: str | None = N
     return spark.read.parquet(path)
 
 
+def place_variants(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Variant list rows with ``_home``, the block that holds their position, and ``reasons``.
+
+    ``reasons`` says why a clean list leaves a row out: ``outside_blocks`` without such a block,
+    ``bad_alleles`` when an allele holds other letters than A, C, G and T in either case.
+    """
+    homes = catalogue.select(F.col("block").alias("_home"), F.col("chr").alias("chrom"),
+                             "start", "end")
+    placed = points_in_intervals(rows.select(*VARIANT_LIST_COLUMNS), homes, how="left",
+                                 width=BLOCK_BIN_WIDTH)
+    spelled = [F.coalesce(F.col(c).rlike(r"\A[ACGTacgt]+\z"), F.lit(False)) for c in ("ref", "alt")]
+    reasons = F.array_compact(F.array(
+        F.when(~(spelled[0] & spelled[1]), "bad_alleles"),
+        F.when(F.col("_home").isNull(), "outside_blocks")))
+    return placed.select(*VARIANT_LIST_COLUMNS, "_home", reasons.alias("reasons"))
+
+
+def left_out_rows(placed: DataFrame) -> DataFrame:
+    """Rows that clean lists leave out, as stored, with their ``reasons``."""
+    return placed.filter(F.size("reasons") > 0).select(*VARIANT_LIST_COLUMNS, "reasons")
+
+
+def clean_rows(placed: DataFrame) -> DataFrame:
+    """The other rows in their own blocks, with capital alleles and rebuilt identifiers."""
+    alleles = [F.translate(c, "acgt", "ACGT") for c in ("ref", "alt")]
+    return placed.filter(F.size("reasons") == 0).select(
+        F.col("_home").alias("block"), "chrom", "pos",
+        variant_id("chrom", "pos", *alleles).alias("variant_id"),
+        alleles[0].alias("ref"), alleles[1].alias("alt"))
+
+
 def rebuild_variant_lists(spark: SparkSession, root: str, out: str | None = None,
                           quarantine: str | None = None) -> DataFrame:
     """Clean variant lists: every listed variant once, in the block that holds its position.
@@ -167,26 +198,12 @@ def rebuild_variant_lists(spark: SparkSession, root: str, out: str | None = None
     ``reasons``.  ``validate_variants`` finds nothing wrong in the result.
     """
     inp = Inputs(spark, root)
-    homes = inp.catalogue().select(F.col("block").alias("_home"), F.col("chr").alias("chrom"),
-                                   "start", "end")
-    placed = points_in_intervals(inp.table("variant_lists").select(*VARIANT_LIST_COLUMNS), homes,
-                                 how="left", width=BLOCK_BIN_WIDTH)
-    alleles = [F.translate(c, "acgt", "ACGT") for c in ("ref", "alt")]
-    spelled = [F.coalesce(a.rlike(r"\A[ACGT]+\z"), F.lit(False)) for a in alleles]
-    reasons = F.array_compact(F.array(
-        F.when(~(spelled[0] & spelled[1]), "bad_alleles"),
-        F.when(F.col("_home").isNull(), "outside_blocks")))
     # Written once: the lists and the quarantine table both read it.
     table = work_path(spark, "placed_variants")
-    write_parquet(placed.select(*VARIANT_LIST_COLUMNS, "_home", reasons.alias("reasons")), table)
+    write_parquet(place_variants(inp.table("variant_lists"), inp.catalogue()), table)
     placed = spark.read.parquet(table)
-
-    left_out = placed.filter(F.size("reasons") > 0).select(*VARIANT_LIST_COLUMNS, "reasons")
-    write_parquet(left_out, quarantine or work_path(spark, "unplaced_variants"))
-    lists = placed.filter(F.size("reasons") == 0).select(
-        F.col("_home").alias("block"), "chrom", "pos",
-        variant_id("chrom", "pos", *alleles).alias("variant_id"),
-        alleles[0].alias("ref"), alleles[1].alias("alt")).distinct()
+    write_parquet(left_out_rows(placed), quarantine or work_path(spark, "unplaced_variants"))
+    lists = clean_rows(placed).distinct()
     path = out or work_path(spark, "variant_lists")
     write_parquet(lists.repartitionByRange("block", "pos").sortWithinPartitions(
         "block", "pos", "ref", "alt"), path, partition_by=["block"])

@@ -1,5 +1,9 @@
-"""Incremental annotation of variant lists as they arrive."""
+"""Structured Streaming form of the annotation."""
 
-from locusforge.streaming.incremental import start_block_annotation
+from locusforge.streaming.incremental import (
+    start_block_annotation,
+    start_variant_annotation,
+    stream_annotations,
+)
 
-__all__ = ["start_block_annotation"]
+__all__ = ["start_block_annotation", "start_variant_annotation", "stream_annotations"]

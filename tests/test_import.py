@@ -10,7 +10,8 @@ import gzip
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from locusforge.plans.annotate import annotate_variants, refresh_blocks
+from locusforge.plans.annotate import annotate_variants
+from locusforge.plans.records import refresh_blocks
 from locusforge.plans.blocks import rebuild_variant_lists, validate_variants
 from locusforge.plans.elements import nearest_elements
 from locusforge.sources.importing import SourceFiles, import_tables

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from locusforge.oracle import oracle_queries
-from locusforge.plans import annotate, audit, blocks, elements, lookups, tracks
+from locusforge import streaming
+from locusforge.plans import annotate, audit, blocks, elements, lookups, tracks, variants
 from tests.conftest import scale_root
 from tests.support import diff, duck
 
-MODULES = (annotate, audit, blocks, elements, lookups, tracks)
+MODULES = (annotate, audit, blocks, elements, lookups, streaming, tracks, variants)
 
 
 def query_function(name: str):

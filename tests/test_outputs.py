@@ -8,10 +8,14 @@ from pyspark.errors import PySparkException
 from locusforge.plans.annotate import (
     annotate_variants,
     collate_annotations,
-    refresh_blocks,
     write_block_outputs,
 )
 from locusforge.plans.blocks import validate_variants
+from locusforge.plans import records
+from locusforge.plans.common import Inputs
+from locusforge.plans.records import (annotate_blocks, latest_writes, read_outputs, read_record,
+                                      record_block_outputs, refresh_blocks)
+from tests.support import diff
 
 BLOCKS = [("chr1", 0, 1000), ("chr1", 1000, 2000), ("chr2", 0, 1000)]
 IDS = ["chr1_0_1000", "chr1_1000_2000", "chr2_0_1000"]
@@ -95,3 +99,51 @@ def test_an_element_as_long_as_a_chromosome_labels_each_site(spark, make_tables)
 def test_an_allele_that_ends_in_a_line_feed_is_quarantined(spark, make_tables):
     root = make_tables(ld_blocks=BLOCKS, variant_lists=[variant(IDS[0], "chr1", 10, ref="A\n")])
     assert [r.reasons for r in validate_variants(spark, root).collect()] == [["bad_alleles"]]
+
+
+def test_a_stopped_run_resumes_and_leaves_nothing_to_refresh(spark, make_tables, tmp_path, monkeypatch):
+    root = make_tables(ld_blocks=BLOCKS, variant_lists=VARIANTS, track_catalog=CATALOG)
+    out = str(tmp_path / "blocks")
+    write, done = records._write_batch, []
+
+    def stopped(inp, listed, blocks, *args, **options):
+        if done:
+            raise KeyboardInterrupt
+        done.extend(blocks_of(blocks))
+        write(inp, listed, blocks, *args, **options)
+
+    monkeypatch.setattr(records, "_write_batch", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        record_block_outputs(spark, root, out, rows_per_batch=2)
+    assert 0 < len(done) < 3 and blocks_of(read_record(spark, out)) == done
+    monkeypatch.setattr(records, "_write_batch", write)
+    record = {r.block: r for r in record_block_outputs(spark, root, out).collect()}
+    assert {b: r.n_variants for b, r in record.items()} == dict(zip(IDS, (3, 1, 0)))
+    assert read_record(spark, out).count() == 3  # no block was annotated twice
+    for row in record.values():
+        assert row.complete and row.written_at and row.path
+        assert spark.read.parquet(row.path).select("variant_id").distinct().count() == row.n_variants
+    assert refresh_blocks(spark, root, out).count() == 0
+    outputs, expected = read_outputs(spark, out), annotate_variants(spark, root)
+    assert outputs.columns == expected.columns
+    assert diff(outputs.collect(), expected.collect()) == ""
+
+
+def test_a_rewrite_that_fails_leaves_the_old_output_readable(spark, make_tables, tmp_path, monkeypatch):
+    root = make_tables(ld_blocks=BLOCKS, variant_lists=VARIANTS, track_catalog=CATALOG)
+    out, inp = str(tmp_path / "blocks"), Inputs(spark, root)
+    before = record_block_outputs(spark, root, out)
+    rows = sorted(map(tuple, read_outputs(spark, out).collect()))
+
+    def half_written(annotated, path):
+        write_block_outputs(annotated.limit(1), path)
+        raise OSError("disk full")
+
+    monkeypatch.setattr(records, "write_block_outputs", half_written)
+    with pytest.raises(OSError):
+        annotate_blocks(inp, inp.catalogue().select("block"), out)
+    assert sorted(map(tuple, read_outputs(spark, out).collect())) == rows
+    monkeypatch.undo()
+    annotate_blocks(inp, inp.catalogue().select("block"), out)
+    assert sorted(map(tuple, read_outputs(spark, out).collect())) == rows
+    assert latest_writes(read_record(spark, out)).join(before, "path", "left_semi").count() == 0
