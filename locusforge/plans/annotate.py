@@ -20,6 +20,8 @@ columns and unknown labels, are kept once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,7 +71,8 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
                   collapse: bool = False, af_default: float | None = AF_DEFAULT,
                   score_default: float | None = SCORE_DEFAULT, count_type: str = "int",
                   site_counts: DataFrame | None = None, evidence: DataFrame | None = None,
-                  scores: DataFrame | None = None) -> DataFrame:
+                  scores: DataFrame | None = None,
+                  chromosomes: Sequence[str] | None = None) -> DataFrame:
     """Annotate variant rows of whole blocks against the annotation resources of ``inp``.
 
     ``listed`` holds every row of each block it covers, with the block's ``chr``
@@ -88,13 +91,16 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
     Tables already written by an earlier step are used instead of being derived
     again: ``site_counts`` from ``site_count_maps`` (covering the listed sites),
     ``evidence`` from ``prepare_evidence`` and ``scores`` from
-    ``prepare_pathogenicity``.
+    ``prepare_pathogenicity``.  ``chromosomes`` names those of the listed blocks, where
+    the caller knows them: frequencies of others are then not read.
     """
     rows = listed.select("block", "chr", "chrom", "pos", "variant_id", "ref", "alt").distinct()
     # Fully equal output rows are kept once, so a repeated lookup row adds nothing.
     # Repeats are removed before the joins (combined within each task first), so a
     # key stored many times cannot multiply every variant row that matches it.
     freqs, af_out, af_extra, af_filled = _frequency_lookup(inp)
+    if chromosomes is not None:
+        freqs = freqs.filter(F.col("_af_chrom").isin(*chromosomes))
     freqs = freqs.distinct()
     evidence = distinct_evidence_flags(inp, evidence).filter(F.col("variant_id").isNotNull())
     scores = score_lookup(inp, scores).filter(F.col("variant_id").isNotNull()).distinct()

@@ -73,16 +73,17 @@ def keyed_evidence(evidence: DataFrame, id_map: DataFrame) -> DataFrame:
 
 
 def prepare_evidence(spark: SparkSession, root: str, evidence: str | None = None,
-                     out: str | None = None) -> DataFrame:
+                     out: str | None = None, write=write_parquet) -> DataFrame:
     """Attach variant identifiers to the evidence through the rsid map; write as Parquet.
 
     ``evidence`` is the Parquet table ``convert_evidence`` wrote; by default the
-    evidence input table is read directly, which holds the same rows.
+    evidence input table is read directly, which holds the same rows.  ``write(table, path)``
+    stores the result.
     """
     inp = Inputs(spark, root)
     ev = spark.read.parquet(evidence) if evidence else inp.table("regulome_evidence")
     path = out or work_path(spark, "regulomedb_with_id")
-    write_parquet(keyed_evidence(ev, inp.table("rsid_map")), path)
+    write(keyed_evidence(ev, inp.table("rsid_map")), path)
     return spark.read.parquet(path)
 
 
@@ -92,10 +93,11 @@ def keyed_scores(scores: DataFrame) -> DataFrame:
                          variant_id("chrom", "pos", "ref", "alt").alias("variant_id"))
 
 
-def prepare_pathogenicity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build and write the keyed pathogenicity table, one row per input row."""
+def prepare_pathogenicity(spark: SparkSession, root: str, out: str | None = None,
+                          write=write_parquet) -> DataFrame:
+    """Build the keyed pathogenicity table, one row per input row; ``write(table, path)`` stores it."""
     path = out or work_path(spark, "pathogenicity")
-    write_parquet(keyed_scores(Inputs(spark, root).table("missense_scores")), path)
+    write(keyed_scores(Inputs(spark, root).table("missense_scores")), path)
     return spark.read.parquet(path)
 
 

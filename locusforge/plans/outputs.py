@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from locusforge.plans.blocks import variant_intervals
@@ -9,7 +11,8 @@ from locusforge.plans.common import Inputs
 from locusforge.plans.lookups import convert_evidence, prepare_evidence, prepare_pathogenicity
 from locusforge.plans.records import RunLog, read_outputs, record_block_outputs
 from locusforge.plans.tracks import annotate_tracks, export_bed, site_count_maps
-from locusforge.sources.sinks import write_annotated_bed, write_collated, write_parquet
+from locusforge.sources.sinks import write_annotated_bed, write_bucketed, write_collated, write_parquet
+from locusforge.sources.tables import read_bucketed
 
 
 def write_all_outputs(spark: SparkSession, root: str, out: str, edge_elements: bool = False,
@@ -28,7 +31,8 @@ def write_all_outputs(spark: SparkSession, root: str, out: str, edge_elements: b
 
     * the per-site track counts, the costly interval join, feed the track-count
       BEDs, the block annotation and the genome-wide BED;
-    * the keyed evidence and score tables feed the block annotation;
+    * the keyed evidence and score tables, bucketed by variant id, feed the block annotation
+      without being shuffled again;
     * the written block annotation is collated into the genome-wide table.
 
     Each written table also ends the lineage of what follows, so a lost executor
@@ -44,12 +48,14 @@ def write_all_outputs(spark: SparkSession, root: str, out: str, edge_elements: b
 
     evidence = log.table("regulomedb", lambda path: convert_evidence(spark, root, out=path))
     keyed = log.table("regulomedb_with_id", lambda path: prepare_evidence(
-        spark, root, evidence=evidence, out=path))
-    scores = log.table("pathogenicity", lambda path: prepare_pathogenicity(spark, root, out=path))
+        spark, root, evidence=evidence, out=path, write=partial(write_bucketed, key="ID")))
+    scores = log.table("pathogenicity", lambda path: prepare_pathogenicity(
+        spark, root, out=path, write=partial(write_bucketed, key="variant_id")))
 
     blocks = log.folder("blocks")
     record_block_outputs(spark, root, blocks, edge_elements=edge_elements, site_counts=site_counts,
-                         evidence=spark.read.parquet(keyed), scores=spark.read.parquet(scores), **options)
+                         evidence=read_bucketed(spark, keyed, "ID"),
+                         scores=read_bucketed(spark, scores, "variant_id"), **options)
     log.table("all_variants_annotated_complete", lambda path: write_collated(
         read_outputs(spark, blocks).drop("block"), path))
     log.table("all_variants_bed", lambda path: export_bed(spark, root, out=path, site_counts=site_counts))

@@ -89,7 +89,11 @@ def read_outputs(spark: SparkSession, out: str) -> DataFrame:
 def _write_batch(inp: Inputs, listed: DataFrame, blocks: DataFrame, out: str, **options) -> None:
     """Annotate ``blocks`` into a new folder, then record them."""
     spark, path = inp.spark, f"{out.rstrip('/')}/batch=b{uuid.uuid4().hex[:12]}"
-    annotated = annotate_rows(inp, listed.join(blocks, "block", "left_semi"), **options)
+    # At most the names of all chromosomes; frequencies of the others are not read.
+    chromosomes = [r.chr for r in inp.catalogue().join(blocks, "block", "left_semi")
+                   .select("chr").distinct().collect()]
+    annotated = annotate_rows(inp, listed.join(blocks, "block", "left_semi"),
+                              chromosomes=chromosomes, **options)
     write_block_outputs(annotated, path)
     # Blocks without variants share one empty table.
     spark.createDataFrame([], annotated.drop("block").schema).write.parquet(f"{path}/block=none")

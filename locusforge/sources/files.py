@@ -102,19 +102,24 @@ def track_files(spark: SparkSession, adult_dir: str, fetal_dir: str,
 
 
 def read_tracks(spark: SparkSession, track_paths: Mapping[str, str]) -> DataFrame:
-    """Read one BED file per track into one long ``track, chrom, start, end`` table.
+    """Read one BED file, or folder of parts, per track into one ``track, chrom, start, end`` table.
 
-    Track names come from the mapping, never from file names, so names holding
-    commas, spaces, dots or plus signs survive unchanged.
+    All files are read in one scan, and each row's track is looked up by its file's path.  Track
+    names come from the mapping, never from file names, so names holding commas, spaces, dots or
+    plus signs survive unchanged.
     """
-    frames = [read_bed(spark, path).select(F.lit(name).alias("track"), "*")
-              for name, path in track_paths.items()]
-    if not frames:
+    if not track_paths:
         return spark.createDataFrame([], "track string, chrom string, start bigint, end bigint")
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    names: dict[str, list[str]] = {}
+    for name, path in track_paths.items():
+        names.setdefault(spark._jvm.org.apache.hadoop.fs.Path(path).toUri().getRawPath(), []).append(name)
+    tracks = F.create_map(*[part for path, found in names.items()
+                            for part in (F.lit(path), F.array(*map(F.lit, found)))])
+    path = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
+    folder = F.regexp_replace(path, "/[^/]*$", "")
+    return (_tsv(spark, BED3_SCHEMA).csv(sorted(set(track_paths.values())))
+            .select(F.explode(F.coalesce(F.try_element_at(tracks, path), F.try_element_at(tracks, folder)))
+                    .alias("track"), "chrom", "start", "end"))
 
 
 def read_elements_bed(spark: SparkSession, path: str) -> DataFrame:

@@ -60,8 +60,9 @@ def _frequencies(spark: SparkSession, prefix: str, blocks: DataFrame) -> DataFra
 def import_tables(spark: SparkSession, files: SourceFiles, out: str) -> None:
     """Write every input table as ``<out>/<name>.parquet``.
 
-    The manifest of written blocks starts empty.  A gzip file is read by one task, so the
-    scores are dealt out again before they are written.
+    The manifest of written blocks starts empty.  A gzip file is read by one task, so tracks
+    and scores are dealt out again before they are written.  Frequencies get a folder for each
+    chromosome, so a job for a few blocks reads only theirs.
     """
     blocks = read_block_catalogue_tsv(spark, files.blocks)
     paths = track_files(spark, files.adult_tracks, files.fetal_tracks, dict(zip(
@@ -77,7 +78,7 @@ def import_tables(spark: SparkSession, files: SourceFiles, out: str) -> None:
         "track_catalog": spark.createDataFrame(
             catalog, "track string, directory string, file_name string"),
         "track_intervals": read_tracks(spark, paths).withColumn(
-            "name", F.lit(None).cast("string")),
+            "name", F.lit(None).cast("string")).repartition(partitions),
         "ccre_elements": read_elements_bed(spark, files.elements),
         "allele_freqs": _frequencies(spark, files.frequencies, blocks),
         "regulome_evidence": read_evidence_tsv(spark, files.evidence),
@@ -87,7 +88,8 @@ def import_tables(spark: SparkSession, files: SourceFiles, out: str) -> None:
         "block_outputs": spark.createDataFrame([], MANIFEST),
     }
     for name, table in tables.items():
-        write_parquet(table, f"{out.rstrip('/')}/{name}.parquet")
+        write_parquet(table, f"{out.rstrip('/')}/{name}.parquet",
+                      partition_by=["chrom"] if name == "allele_freqs" else ())
 
 
 def main() -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,21 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
+def write_bucketed(df: DataFrame, path: str, key: str) -> None:
+    """Write a new lookup table whose rows lie in buckets of ``key``, sorted by it.
+
+    There are as many buckets as the session has shuffle partitions.  ``read_bucketed`` reads
+    them back so that a join on ``key`` needs no shuffle of the lookup.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"written_{uuid.uuid4().hex}"
+    (df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(name))
+    spark.sql(f"DROP TABLE {name}")  # only the catalogue entry; the files stay
+    spark.range(1).selectExpr(f"'{buckets}' AS value").write.text(f"{path}/_buckets")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in the store that ``path`` names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from locusforge.plans.annotate import (
+    annotate_rows,
     annotate_variants,
     collate_annotations,
     write_block_outputs,
@@ -15,6 +16,8 @@ from locusforge.plans import records
 from locusforge.plans.common import Inputs
 from locusforge.plans.records import (annotate_blocks, latest_writes, read_outputs, read_record,
                                       record_block_outputs, refresh_blocks)
+from locusforge.sources.sinks import write_bucketed
+from locusforge.sources.tables import read_bucketed
 from tests.support import diff
 
 BLOCKS = [("chr1", 0, 1000), ("chr1", 1000, 2000), ("chr2", 0, 1000)]
@@ -147,3 +150,30 @@ def test_a_rewrite_that_fails_leaves_the_old_output_readable(spark, make_tables,
     annotate_blocks(inp, inp.catalogue().select("block"), out)
     assert sorted(map(tuple, read_outputs(spark, out).collect())) == rows
     assert latest_writes(read_record(spark, out)).join(before, "path", "left_semi").count() == 0
+
+
+def test_bucketed_lookups_join_without_a_shuffle(spark, tmp_path):
+    path = str(tmp_path / "scores")
+    rows = [(f"chr1_{k}_A_G", k / 1000) for k in range(1000)] + [(None, 0.5)]
+    write_bucketed(spark.createDataFrame(rows, "variant_id string, score double"), path, "variant_id")
+    lookup = read_bucketed(spark, path, "variant_id")
+    assert sorted(lookup.collect(), key=str) == sorted(rows, key=str)
+    variants = spark.range(2000).selectExpr("concat('chr1_', id, '_A_G') AS variant_id")
+    joined = variants.join(lookup.distinct().hint("merge"), "variant_id", "left")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange" not in plan[plan.index("FileScan") - 400:]
+    assert joined.filter("score IS NOT NULL").count() == 1000
+
+
+def test_a_refresh_reads_the_frequencies_of_its_chromosomes_only(spark, make_tables, tmp_path):
+    root = make_tables(ld_blocks=BLOCKS, variant_lists=VARIANTS, track_catalog=CATALOG)
+    inp = Inputs(spark, root)
+    table = spark.sql("SELECT 'chr1_10_A_G' AS variant_id, 0.5D AS AF_AFR, explode(array('chr1', 'chr2')) AS chrom")
+    table.write.partitionBy("chrom").parquet(str(tmp_path / "frequencies"))
+    read = inp.table
+    inp.table = lambda name: spark.read.parquet(str(tmp_path / "frequencies")) if name == "allele_freqs" else read(name)
+    rows = annotate_rows(inp, inp.listed(), chromosomes=["chr1"])
+    scans = [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines()
+             if "FileScan" in line and "AF_AFR" in line]
+    assert scans and all("chrom" in line.split("PartitionFilters: ")[1].split("PushedFilters")[0] for line in scans)
+    assert {r.end: round(r.AF_AFR, 7) for r in rows.collect()} == {10: 0.5, 20: 1e-7, 30: 1e-7, 1500: 1e-7}
