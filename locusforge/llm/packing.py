@@ -9,6 +9,7 @@ its last, partly filled sequences are packed together afterwards.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -40,8 +41,8 @@ class WordEncoder(dict):
     """Token ids of single words with the space before them, as 4-byte integers.
 
     The vocabulary's split pattern always cuts before a single space between words, so a text
-    is the concatenation of its words' ids, and a frequent word is encoded once.  The strings
-    of special tokens are ordinary text.
+    is the concatenation of its words' ids, and a frequent word is encoded once.  As in
+    ``tokenizers``, the string of a special token in a text is that token.
     """
 
     def __init__(self, vocabulary: bytes):
@@ -51,7 +52,9 @@ class WordEncoder(dict):
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-        special = {token["content"] for token in spec["added_tokens"]}
+        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self.special = {text: array("I", [number]).tobytes() for text, number in special.items()}
+        self.split = re.compile("(" + "|".join(map(re.escape, special)) + ")").split
         ranks = {bytes(byte_of[c] for c in word): rank
                  for word, rank in spec["model"]["vocab"].items() if word not in special}
         coder = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks,
@@ -67,6 +70,14 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        """Token ids of a text."""
+        if any(special in text for special in self.special):
+            return b"".join(self.special.get(part) or self.encode_plain(part)
+                            for part in self.split(text))
+        return self.encode_plain(text)
+
+    def encode_plain(self, text: str) -> bytes:
+        """Token ids of a text without special tokens."""
         if text and "\0" not in text:
             try:
                 return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").lstrip("\0").split("\0")))

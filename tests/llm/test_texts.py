@@ -170,10 +170,10 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(8)
     rows = [(k, prose(rng, n=rng.randint(1, 900))) for k in range(60)]
-    rows += [(100, None), (101, ""), (102, " a  b \n c\t \0d ' 's  x "), (103, "x <|endoftext|> y")]
+    rows += [(100, None), (101, ""), (102, " a  b \n c\t \0d ' 's  x "), (103, "x <|endoftext|> y"),
+             (104, "<|endoftext|>"), (105, "<|endoftext|><|endoftext|>a <|endoftext| >")]
     pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), path).collect()
     coder = Tokenizer.from_file(path)
-    coder.encode_special_tokens = True
     for doc, text in rows:
         ids = np.array(coder.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
         own = sorted((p for p in pieces if p.doc_id == doc), key=lambda p: p.start)
