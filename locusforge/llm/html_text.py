@@ -24,6 +24,8 @@ from locusforge.llm.boosting import BoostedTrees
 
 #: Pages that lend their texts to the training pages, and the number of those.
 SAMPLE_PAGES, TRAINING_PAGES = 200, 500
+#: Longest html of a page that lends its texts, in characters.
+SAMPLE_LENGTH = 50_000
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>", re.S)
@@ -248,11 +250,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     one without an article, gives an empty text.
 
     The trees are fitted once, on pages laid out around the texts of at most
-    ``SAMPLE_PAGES`` rows; every row is extracted whole.
+    ``SAMPLE_PAGES`` rows of up to ``SAMPLE_LENGTH`` characters; every row is extracted whole.
     """
     spark = pages.sparkSession
-    sample = (pages.where("html is not null").select(F.substring("html", 1, 50_000).alias("html"),
-                                                     F.xxhash64("page_id").alias("at"))
+    # Only about twice the sample passes the hash, so what is sorted and sent does not grow.
+    whole = pages.where(F.length("html") <= SAMPLE_LENGTH).select(
+        "html", F.xxhash64("page_id", "html").alias("at"))
+    share = min(1.0, 2 * SAMPLE_PAGES / max(pages.count(), 1))
+    sample = (whole.where(F.pmod("at", F.lit(1 << 32)) < int(share * (1 << 32)))
               .orderBy("at", "html").limit(SAMPLE_PAGES).collect())
     texts = [t for r in sample for t in Page(r.html).text if t] or ["a page without any text."]
     model = spark.sparkContext.broadcast(Extractor(texts))
