@@ -1,14 +1,17 @@
 """Command line of the annotation jobs.
 
 ``python -m locusforge run <tables folder> <output folder>`` writes every output for every
-catalogued block, ``refresh`` annotates the blocks without a finished output, and ``collate``
-appends annotated files to one table.
+catalogued block, ``refresh`` annotates the blocks without a finished output, ``collate``
+appends annotated files to one table, and ``preview`` shows the first rows of a table.
 """
 
 from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
+from locusforge.operators.reshape import preview
 from locusforge.plans.collation import append_files
 from locusforge.plans.outputs import write_all_outputs
 from locusforge.plans.records import refresh_blocks
@@ -45,6 +48,9 @@ def _parser() -> argparse.ArgumentParser:
                                   help="append annotated files of one schema to one table")
     collate.add_argument("files", nargs="+", help="Parquet files to append")
     collate.add_argument("out", help="folder to write the table into")
+    first = commands.add_parser("preview", parents=[shared], help="show the first rows of a table")
+    first.add_argument("table", help="Parquet file or folder with the columns chrom and start")
+    first.add_argument("-n", type=int, default=5, help="number of rows")
     return parser
 
 
@@ -54,7 +60,15 @@ def main(arguments: list[str] | None = None) -> None:
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir() and not spark.conf.get(
             "spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    if args.command == "collate":
+    run_command(spark, args)
+    spark.stop()
+
+
+def run_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Do what the parsed arguments ask for, and print where the result lies."""
+    if args.command == "preview":
+        preview(spark.read.parquet(args.table), args.n).show(args.n, truncate=False)
+    elif args.command == "collate":
         print(f"{append_files(spark, args.files, args.out).count()} rows\t{args.out}")
     else:
         rules = {"edge_elements": args.edge_elements, "collapse": args.collapse,
@@ -66,7 +80,6 @@ def main(arguments: list[str] | None = None) -> None:
             paths = write_all_outputs(spark, args.tables, args.out, edition=args.edition, **rules)
             for name, path in paths.items():
                 print(f"{name}\t{path}")
-    spark.stop()
 
 
 if __name__ == "__main__":

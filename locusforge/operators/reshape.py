@@ -55,20 +55,6 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
-def union_strict(frames: Iterable[DataFrame]) -> DataFrame:
-    """Append tables that must share one schema; raise when any differs."""
-    frames = list(frames)
-    first = frames[0].schema
-    for frame in frames[1:]:
-        if frame.schema != first:
-            raise ValueError(f"schema {frame.schema.simpleString()} differs from "
-                             f"{first.simpleString()}")
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.union(frame)
-    return out
-
-
 def preview(df: DataFrame, n: int = 5, order: Sequence[str] = ("chrom", "start")) -> DataFrame:
     """The first ``n`` rows in a stated order, for a quick look at an intermediate."""
     return df.orderBy(*[F.col(f"`{c}`") for c in order]).limit(n)

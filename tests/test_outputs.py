@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -12,10 +14,12 @@ from locusforge.plans.annotate import (
     write_block_outputs,
 )
 from locusforge.plans.blocks import validate_variants
+from locusforge.__main__ import _parser, run_command
 from locusforge.plans import records
 from locusforge.plans.common import Inputs
 from locusforge.plans.records import (annotate_blocks, latest_writes, read_outputs, read_record,
                                       record_block_outputs, refresh_blocks)
+from locusforge.plans.tracks import export_bed
 from locusforge.sources.sinks import write_bucketed
 from locusforge.sources.tables import read_bucketed
 from tests.support import diff
@@ -177,3 +181,30 @@ def test_a_refresh_reads_the_frequencies_of_its_chromosomes_only(spark, make_tab
              if "FileScan" in line and "AF_AFR" in line]
     assert scans and all("chrom" in line.split("PartitionFilters: ")[1].split("PushedFilters")[0] for line in scans)
     assert {r.end: round(r.AF_AFR, 7) for r in rows.collect()} == {10: 0.5, 20: 1e-7, 30: 1e-7, 1500: 1e-7}
+
+
+def test_commands_refresh_collate_and_preview(spark, make_tables, tmp_path, capsys):
+    root = make_tables(ld_blocks=BLOCKS, variant_lists=VARIANTS, track_catalog=CATALOG)
+
+    def run(*arguments):
+        run_command(spark, _parser().parse_args([*map(str, arguments)]))
+        return capsys.readouterr().out
+
+    assert run("refresh", root, tmp_path / "blocks").startswith("2 blocks annotated")
+    assert run("refresh", root, tmp_path / "blocks").startswith("0 blocks annotated")
+    files = [r.path for r in read_record(spark, str(tmp_path / "blocks")).orderBy("block").collect()]
+    assert run("collate", *files, tmp_path / "all").startswith("4 rows")
+    shown = run("preview", tmp_path / "all", "-n", 2)
+    assert "chr1_10_A_G" in shown and "chr1_20_A_G" in shown and "chr1_30_A_G" not in shown
+
+
+def test_exported_bed_is_sorted_by_chromosome_text_and_start(spark, make_tables, tmp_path):
+    blocks = [(c, 0, 1000) for c in ("chr2", "chr10", "chr1")]
+    rows = [variant(f"{c}_0_1000", c, p) for c, _, _ in blocks for p in (900, 20, 100)] * 2
+    root = make_tables(ld_blocks=blocks, variant_lists=rows, track_catalog=CATALOG,
+                       track_intervals=[("Lung", "chr10", 0, 50, None)] * 2)
+    export_bed(spark, root, out=str(tmp_path / "bed"))
+    parts = sorted((tmp_path / "bed").glob("part-*.gz"))
+    lines = [line.split("\t") for part in parts for line in gzip.open(part, "rt").read().splitlines()]
+    assert lines == [[c, str(p - 1), str(p), f"{c}_{p}_A_G", "A", "G", "0", "2" if (c, p) == ("chr10", 20) else "0"]
+                     for c in ("chr1", "chr10", "chr2") for p in (20, 100, 900) for _ in range(2)]
