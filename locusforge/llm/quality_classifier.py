@@ -105,7 +105,12 @@ def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def _sample(rows: DataFrame) -> np.ndarray:
-    """At most ``SAMPLE_ROWS`` rows, picked by a hash of their id."""
+    """At most ``SAMPLE_ROWS`` rows, picked by a hash of their id.
+
+    About twice as many pass a bound on the hash, so what is sorted and sent does not grow.
+    """
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
+    rows = rows.where(at <= (1 << 32) * 2 * SAMPLE_ROWS / max(rows.count(), 1))
     rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").select("features").limit(SAMPLE_ROWS)
     return np.array([r.features for r in rows.collect()], float).reshape(-1, FEATURES)
 
