@@ -13,6 +13,9 @@ MIN_PAGES = 5
 #: Share of the pages with a line that must differ in their other lines.  Below it they are near
 #: copies of one page, some of which a min-hash takes for new ones.
 LEAST_UNLIKE = 0.1
+#: A line on over half of a site's pages, and on this many, is boilerplate however alike they are:
+#: on pages with long menus and little text of their own, most other lines are menus too.
+MAJORITY_PAGES = 20
 #: Min-hash samples that tell pages apart, and the hash around which the last one is taken.
 SAMPLES, CENTRE = 3, 0x52DCE729A0B428DB
 
@@ -54,8 +57,8 @@ def boilerplate_lines(pages: DataFrame, host: str, ratio: float, min_pages: int)
 
     A line counts once for all pages that are alike apart from it, so neither copies nor near
     copies of a page turn its content into boilerplate.  Pages are told apart by the min-hash
-    of their other lines, and most of the samples have to agree on a line.  The pages with a
-    line sum to the lines of the site's pages, so a site has at most a few times
+    of their other lines, and most of the samples have to agree on a line.  A line on over half
+    of the site's pages needs no such proof.  The pages with a line sum to the lines of the site's pages, so a site has at most a few times
     ``mean lines per page / ratio`` such lines.
     """
     texts = pages.where(F.col(host).isNotNull() & F.col("text").isNotNull()).select(
@@ -66,11 +69,15 @@ def boilerplate_lines(pages: DataFrame, host: str, ratio: float, min_pages: int)
     held = (distinct.groupBy("site", "page").agg(F.any_value("lines").alias("lines"))
             .select("site", F.inline(F.concat(*(_others(F.col("lines"), k)
                                                 for k in range(SAMPLES))))))
+    unlike = (F.col("n") >= min_pages) & (F.col("n") > LEAST_UNLIKE * F.col("holders"))
+    common = F.col("holders") >= max(MAJORITY_PAGES, min_pages)
     counts = (held.groupBy("site", "sample", "line", "rest").agg(F.count("*").alias("alike"))
               .groupBy("site", "sample", "line")
               .agg(F.count("*").alias("n"), F.sum("alike").alias("holders"))
-              .where((F.col("n") >= min_pages) & (F.col("n") > LEAST_UNLIKE * F.col("holders"))))
-    return (counts.join(totals, "site").where(F.col("n") > ratio * F.col("pages"))
+              .where(unlike | common))
+    return (counts.join(totals, "site")
+            .where((unlike & (F.col("n") > ratio * F.col("pages")))
+                   | (common & (F.col("holders") > max(ratio, 0.5) * F.col("pages"))))
             .groupBy("site", "line").count().where(F.col("count") > SAMPLES // 2)
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
@@ -78,7 +85,7 @@ def boilerplate_lines(pages: DataFrame, host: str, ratio: float, min_pages: int)
 def drop_boilerplate(documents: DataFrame, host: str = "source",
                      ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Remove from every text the lines that more than ``ratio`` of its site's pages hold.
-    Near copies of a page count as one page that holds them.
+    Near copies of a page count as one page that holds them, unless they are most of the site.
 
     Returns every row and column of ``documents`` with the remaining lines in ``text``, and
     ``dropped_lines``, the number removed (an existing column of that name is replaced).
@@ -87,16 +94,18 @@ def drop_boilerplate(documents: DataFrame, host: str = "source",
     than ``min_pages`` different pages has no boilerplate.
     """
     scratch = Scratch(documents.sparkSession, "boilerplate")
+    free = "_" * (1 + max(map(len, documents.columns)))  # longer than any column's name
+    site, known, kept = free + "site", free + "known", free + "kept"
     # Written first: its real size then decides whether the join has to move any text.
     frequent = scratch.save(boilerplate_lines(documents, host, ratio, min_pages), "lines").select(
-        F.col("site").alias("_site"), F.col("lines").alias("_frequent"))
+        F.col("site").alias(site), F.col("lines").alias(known))
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda x: ~(_has_word(x) & F.array_contains("_frequent", _key(x))))
-    judged = F.col("_frequent").isNotNull() & F.col("text").isNotNull()
-    return (documents.join(frequent, F.col(host) == F.col("_site"), "left")
-            .withColumn("_kept", F.when(judged, kept))
+    own = F.filter(lines, lambda x: ~(_has_word(x) & F.array_contains(known, _key(x))))
+    judged = F.col(known).isNotNull() & F.col("text").isNotNull()
+    return (documents.join(frequent, F.col(host) == F.col(site), "left")
+            .withColumn(kept, F.when(judged, own))
             .withColumn("dropped_lines",
-                        F.when(judged, F.size(lines) - F.size("_kept")).otherwise(0))
-            .withColumn("text", F.when(judged, F.array_join("_kept", "\n"))
+                        F.when(judged, F.size(lines) - F.size(kept)).otherwise(0))
+            .withColumn("text", F.when(judged, F.array_join(kept, "\n"))
                         .otherwise(F.col("text")))
-            .drop("_site", "_frequent", "_kept"))
+            .drop(site, known, kept))

@@ -97,6 +97,20 @@ def test_frequent_lines_of_a_site_are_dropped(spark):
     assert found == want
 
 
+def test_menus_longer_than_the_text_of_a_page_are_dropped(spark):
+    rng = random.Random(12)
+    rows, own = [], {}
+    for site in range(10):
+        menu = [" ".join(rng.choices(WORDS, k=12)) for _ in range(10)]
+        for k in range(60):
+            own[len(rows)] = " ".join(rng.choices(WORDS, k=20))
+            rows.append((len(rows), "\n".join([*menu[:5], own[len(rows)], *menu[5:]]), f"s{site}"))
+    table = docs(spark, rows).selectExpr("*", "doc_id as _site", "doc_id as _kept", "'x' as lines")
+    found = lines.drop_boilerplate(table)
+    assert found.columns == [*table.columns, "dropped_lines"]
+    assert {r.doc_id: r.text for r in found.where("_site = doc_id and _kept = doc_id").collect()} == own
+
+
 def test_near_copies_of_a_page_keep_their_lines(spark):
     rng = random.Random(8)
 
