@@ -23,36 +23,53 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
-def root_paths(messages: DataFrame) -> DataFrame:
-    """Every message on the path from each leaf up to its root: ``tree, leaf, node, up``.
+def rank_leaves(messages: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[DataFrame]]:
+    """Mean score of the path from each leaf to its root, and the jumps that lead up there.
 
-    ``messages`` has ``tree, node, parent``.  Each self-join doubles the length of the paths:
-    the ancestors found so far are extended by a jump as long as they are, and the jumps by
-    themselves.  A message whose parent is missing is a root, and one on a cycle has no path.
+    ``messages`` has ``tree, node, parent, score``.  Each self-join doubles the reach of a
+    message: it takes over the sum, the length and the goal of the message that it had reached.
+    A message whose parent is missing is a root.  One on a cycle, or below it, never reaches a
+    root; when a round brings no message there, only such are left and they get no path.
+
+    Returns ``tree, leaf, score``, and for each power of two ``tree, node, to``: the message so
+    many steps above.
     """
-    scratch = Scratch(messages.sparkSession, "reply-paths")
-    nodes = messages.select("tree", "node")
-    jumps = messages.select("tree", "node", F.col("parent").alias("to")).join(
-        nodes.select("tree", F.col("node").alias("to")), ["tree", "to"])
-    jumps = scratch.save(jumps.select("tree", "node", "to"), "jumps-0")
-    paths = scratch.save(
-        nodes.join(jumps.select("tree", F.col("to").alias("node")), ["tree", "node"], "left_anti")
-        .select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("bigint").alias("up")),
-        "paths-0")
-    turn = 0
-    while not jumps.isEmpty():
-        if turn > 40:
-            raise ValueError("the replies form a cycle")
-        further = (paths.join(jumps, ["tree", "node"])
-                   .select("tree", "leaf", F.col("to").alias("node"),
-                           (F.col("up") + 2 ** turn).alias("up")))
-        again = jumps.select("tree", F.col("node").alias("to"), F.col("to").alias("end"))
-        longer = jumps.join(again, ["tree", "to"]).select("tree", "node", F.col("end").alias("to"))
-        turn += 1
-        paths, old = scratch.save(paths.union(further), f"paths-{turn}"), turn - 1
-        jumps = scratch.save(longer, f"jumps-{turn}")
-        scratch.drop(f"paths-{old}")
-        scratch.drop(f"jumps-{old}")
+    nodes = messages.select("tree", F.col("node").alias("to"), F.lit(True).alias("known"))
+    state = scratch.save(
+        messages.withColumnRenamed("parent", "to").join(nodes, ["tree", "to"], "left")
+        .select("tree", "node", F.when(F.col("known"), F.col("to")).alias("to"),
+                F.col("score").alias("total"), F.lit(1).cast("bigint").alias("steps")), "reach-0")
+    first, jumps, left = state, [], None
+    while True:
+        open_ends = state.where("to is not null")
+        now = open_ends.count()
+        if now in (0, left):
+            break
+        left = now
+        jumps.append(open_ends.select("tree", "node", "to"))
+        above = state.select("tree", F.col("node").alias("to"), F.col("to").alias("end"),
+                             F.col("total").alias("more"), F.col("steps").alias("further"))
+        state = scratch.save(
+            open_ends.join(above, ["tree", "to"])
+            .select("tree", "node", F.col("end").alias("to"), (F.col("total") + F.col("more")).alias("total"),
+                    (F.col("steps") + F.col("further")).alias("steps"))
+            .union(state.where("to is null")), f"reach-{len(jumps)}")
+    parents = first.where("to is not null").select("tree", F.col("to").alias("node"))
+    leaves = state.where("to is null").join(parents, ["tree", "node"], "left_anti")
+    return leaves.select("tree", F.col("node").alias("leaf"),
+                         (F.col("total") / F.col("steps")).alias("score")), jumps
+
+
+def root_paths(leaves: DataFrame, jumps: list[DataFrame], scratch: Scratch) -> DataFrame:
+    """Every message on the path from each of ``leaves (tree, leaf)`` up to its root:
+    ``tree, leaf, node, up``.  Each self-join with the next jumps doubles the paths' length."""
+    paths = leaves.select("tree", "leaf", F.col("leaf").alias("node"), F.lit(0).cast("bigint").alias("up"))
+    for turn, jump in enumerate(jumps):
+        further = paths.join(jump, ["tree", "node"]).select(
+            "tree", "leaf", F.col("to").alias("node"), (F.col("up") + 2 ** turn).alias("up"))
+        paths = scratch.save(paths.union(further), f"paths-{turn}")
+        if turn:
+            scratch.drop(f"paths-{turn - 1}")
     return paths
 
 
@@ -62,21 +79,23 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has ``tree, node, parent, role, text, score``; ``node`` is unique in its tree
     and ``parent`` null for a first message.  A branch's score is the mean of its messages'
     scores (null counts as 0); ties go to the smaller last ``node``.  Null roles and texts are
-    empty.
+    empty.  Replies that form a cycle have no first message and are in no conversation, nor is
+    what follows them.
 
     Returns one row per branch: ``tree, leaf, rank`` (from 1), ``score``, and the formatted
     conversation as ``pieces``, whose ``text`` joined in order is the training text and whose
     ``loss`` marks the assistant's words.  Control strings inside texts are escaped.
     """
+    scratch = Scratch(messages.sparkSession, "reply-paths")
     whole = messages.select("tree", "node", F.coalesce("role", F.lit("")).alias("role"),
-                            F.coalesce("text", F.lit("")).alias("text"),
-                            F.coalesce("score", F.lit(0.0)).alias("score"))
-    paths = root_paths(messages)
-    scored = (paths.join(whole.select("tree", "node", "score"), ["tree", "node"])
-              .groupBy("tree", "leaf").agg(F.avg("score").alias("score")))
+                            F.coalesce("text", F.lit("")).alias("text"))
+    scored, jumps = rank_leaves(messages.select(
+        "tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score")), scratch)
     best = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
-    chosen = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
-    turns = (paths.join(chosen, ["tree", "leaf"]).join(whole.drop("score"), ["tree", "node"])
+    chosen = scratch.save(scored.withColumn("rank", F.row_number().over(best))
+                          .where(F.col("rank") <= branches), "chosen")
+    paths = root_paths(chosen, jumps, scratch)
+    turns = (paths.join(chosen, ["tree", "leaf"]).join(whole, ["tree", "node"])
              .groupBy("tree", "leaf", "rank", "score")
              .agg(F.sort_array(F.collect_list(F.struct(
                  (-F.col("up")).alias("at"), "role", "text"))).alias("turns")))
