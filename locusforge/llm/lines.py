@@ -20,9 +20,13 @@ MAJORITY_PAGES = 20
 SAMPLES, CENTRE = 3, 0x52DCE729A0B428DB
 
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\n\x0b\f\r"))
+
+
 def _key(line: Column) -> Column:
     """A line's content, without the white space around it, as 16 bytes."""
-    return F.unhex(F.md5(F.regexp_replace(line, r"^\s+|\s+$", "")))
+    return F.unhex(F.md5(_trimmed(line)))
 
 
 def _has_word(line: Column) -> Column:
@@ -45,7 +49,7 @@ def _marked(line: Column) -> Column:
 
     The samples order the hashes upwards, downwards and by their distance from ``CENTRE``.
     """
-    words = F.split(F.regexp_replace(line, r"^\s+|\s+$", ""), " ")
+    words = F.split(_trimmed(line), " ")
     pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
     return F.struct(_key(line).alias("key"), F.get(F.transform(F.array(pairs), lambda x: F.array(
         F.array_min(x), F.bitwise_not(F.array_max(x)),
