@@ -258,7 +258,8 @@ def nearest_distances(points: DataFrame, intervals: DataFrame,
     The largest end among the intervals that start at or before a point tells both whether
     one holds it and, if none does, where the nearest one before it ends.  As in
     ``merge_intervals``, chunks are swept in parallel and a summary row per chunk says what
-    lies before and after it.
+    lies before and after it.  What follows a point is found by sweeping backwards: a frame that
+    reaches to the end would be evaluated anew for each row.
     """
     none = F.lit(None).cast("long")
     first = (F.col("start") + 1).alias("pos")
@@ -266,15 +267,14 @@ def nearest_distances(points: DataFrame, intervals: DataFrame,
              .select("chrom", first, F.col("end").alias("_end"), (F.col("start") + 1).alias("_first"))
              .union(points.filter(F.col("pos").isNotNull()).select("chrom", "pos", none, none))
              .withColumn("_chunk", bin_of("pos", chunk)))
-    chunks = Window.partitionBy("chrom").orderBy("_chunk")
+    earlier, later = (Window.partitionBy("chrom").orderBy(by).rowsBetween(
+        Window.unboundedPreceding, -1) for by in (F.asc("_chunk"), F.desc("_chunk")))
     around = marks.groupBy("chrom", "_chunk").agg(
         F.max("_end").alias("_e"), F.min("_first").alias("_f")).select(
         "chrom", "_chunk",
-        F.max("_e").over(chunks.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-        F.min("_f").over(chunks.rowsBetween(1, Window.unboundedFollowing)).alias("_after"))
-    order = Window.partitionBy("chrom", "_chunk").orderBy("pos")
-    upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    onwards = order.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+        F.max("_e").over(earlier).alias("_before"), F.min("_f").over(later).alias("_after"))
+    upto, onwards = (Window.partitionBy("chrom", "_chunk").orderBy(by).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow) for by in (F.asc("pos"), F.desc("pos")))
     swept = (marks.join(around, ["chrom", "_chunk"])
              .withColumn("_reach", F.greatest("_before", F.max("_end").over(upto)))
              .withColumn("_next", F.least("_after", F.min("_first").over(onwards))))

@@ -12,6 +12,7 @@ from locusforge.operators.intervals import (
     count_point_overlaps,
     coverage_segments,
     merge_intervals,
+    nearest_distances,
     overlapping_pairs,
     points_in_intervals,
 )
@@ -135,3 +136,20 @@ def test_very_long_interval_counts_once_per_site(spark):
         "chrom", "pos", "track", "n").collect())
     assert got == [("chr1", 1, "A", 1), ("chr1", 100, "A", 2), ("chr1", 2_500_000, "A", 1),
                    ("chr1", 2_500_000, "B", 1)]
+
+
+@SETTINGS
+@given(st.lists(interval, max_size=30), st.lists(point, min_size=1, max_size=30),
+       st.sampled_from([1, 16, 1 << 20]))
+def test_nearest_distances_equal_brute_force(spark, intervals, points, chunk):
+    df = _intervals(spark, intervals)
+    sites = spark.createDataFrame(sorted(set(points)), "chrom string, pos bigint")
+    found = nearest_distances(sites, df, chunk=chunk)
+    expected = {}
+    for chrom, pos in set(points):
+        gaps = [max(s + 1 - pos, pos - (s + ln), 0) for _, c, s, ln in intervals if c == chrom and ln > 0]
+        if gaps:
+            expected[chrom, pos] = min(gaps)
+    assert {(r.chrom, r.pos): r.distance for r in found.collect()} == expected
+    # Spark evaluates a frame that ends at the last row anew for every row of a chunk.
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
