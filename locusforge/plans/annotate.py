@@ -95,22 +95,35 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
     the caller knows them: frequencies of others are then not read.
     """
     rows = listed.select("block", "chr", "chrom", "pos", "variant_id", "ref", "alt").distinct()
-    # Fully equal output rows are kept once, so a repeated lookup row adds nothing.
-    # Repeats are removed before the joins (combined within each task first), so a
-    # key stored many times cannot multiply every variant row that matches it.
+    # Fully equal output rows are kept once.  Rows, lookups and labels are each made distinct
+    # with their defaults filled in, so their joins give no row twice, a key stored many times
+    # multiplies nothing, and the wide result needs no pass of its own.
     freqs, af_out, af_extra, af_filled = _frequency_lookup(inp)
     if chromosomes is not None:
         freqs = freqs.filter(F.col("_af_chrom").isin(*chromosomes))
-    freqs = freqs.distinct()
+    fills = {f: F.coalesce(F.col(f), F.lit(False)) for f in EVIDENCE_FLAGS}
+    if af_default is not None:
+        fills.update({c: F.coalesce(F.col(f"`{c}`"), F.lit(af_default).cast("float"))
+                      for c in af_filled})
+    if score_default is not None:
+        fills["am_pathogenicity"] = F.coalesce(
+            "am_pathogenicity", F.lit(score_default).cast("double"))
+
+    def filled(df: DataFrame) -> DataFrame:
+        return df.withColumns({c: fill for c, fill in fills.items() if c in df.columns})
+
+    freqs = filled(freqs.filter(F.col("variant_id").isNotNull())).distinct()
     evidence = distinct_evidence_flags(inp, evidence).filter(F.col("variant_id").isNotNull())
-    scores = score_lookup(inp, scores).filter(F.col("variant_id").isNotNull()).distinct()
+    scores = filled(score_lookup(inp, scores).filter(F.col("variant_id").isNotNull())).distinct()
     af_values = af_extra + af_out
 
-    # Lookups.  Rows with a null id match nothing and skip the joins.
+    # Lookups.  Rows with a null id match nothing and skip the joins.  The chromosomes are
+    # compared as a range: the variant id is then the key of all three joins, and the rows are
+    # shuffled once for them.
     keyed = rows.filter(F.col("variant_id").isNotNull())
     looked = (keyed
               .join(freqs, (keyed.variant_id == freqs.variant_id)
-                    & (keyed.chr == freqs._af_chrom), "left")
+                    & (keyed.chr >= freqs._af_chrom) & (keyed.chr <= freqs._af_chrom), "left")
               .drop(freqs.variant_id).drop("_af_chrom")
               .join(evidence, "variant_id", "left")
               .join(scores, "variant_id", "left"))
@@ -118,59 +131,59 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
         "*", *[F.lit(None).cast(dict(freqs.dtypes)[c]).alias(c) for c in af_values],
         *[F.lit(None).cast("boolean").alias(f) for f in EVIDENCE_FLAGS],
         F.lit(None).cast("double").alias("am_pathogenicity"))
-    fills = {f: F.coalesce(F.col(f), F.lit(False)) for f in EVIDENCE_FLAGS}
-    if af_default is not None:
-        fills.update({c: F.coalesce(F.col(f"`{c}`"), F.lit(af_default).cast("float"))
-                      for c in af_filled})
-    if score_default is not None:
-        fills["am_pathogenicity"] = F.coalesce(
-            "am_pathogenicity", F.lit(score_default).cast("double"))
-    looked = looked.unionByName(nulls).withColumns(fills)
-
-    flagged = looked.join(_site_labels(inp, rows, edge_elements), ["block", "chrom", "pos"], "left")
-    flagged = flagged.withColumns({l: F.coalesce(F.col(l), F.lit(False)) for l in LABELS})
+    looked = filled(looked.unionByName(nulls))
 
-    # One row per distinct annotation within a block.  Copies are combined within
-    # each task before the shuffle, so a row repeated many times never gathers in
-    # one task.  Counts depend on the site only, so they are joined afterwards.
-    distinct_cols = ["block", "chrom", "pos", "variant_id", "ref", "alt", *af_values,
-                     *EVIDENCE_FLAGS, "am_pathogenicity", *LABELS, "other_labels"]
-    unique = flagged.select(*[F.col(f"`{c}`") for c in distinct_cols]).distinct()
+    # What depends on the site alone comes last, so that it is never shuffled with the rows.
+    maps = site_counts if site_counts is not None else site_count_maps(
+        inp, rows.select("chrom", "pos").distinct())
     if collapse:
-        unique = unique.groupBy("block", "chrom", "pos", "variant_id", "ref", "alt").agg(
+        flagged = _with_labels(inp, looked, rows, edge_elements)
+        looked = flagged.groupBy("block", "chrom", "pos", "variant_id", "ref", "alt").agg(
             *[F.max(F.col(f"`{c}`")).alias(c) for c in af_out],
             *[F.bool_or(f).alias(f) for f in EVIDENCE_FLAGS],
             F.max("am_pathogenicity").alias("am_pathogenicity"),
             *[F.bool_or(l).alias(l) for l in LABELS])
-    maps = site_counts if site_counts is not None else site_count_maps(
-        inp, rows.select("chrom", "pos").distinct())
-    counted = widen_counts(unique.join(maps, ["chrom", "pos"], "left"), "_counts",
-                           inp.track_names, dtype=count_type)
-    return to_intervals(counted).select(
+    counted = looked.join(maps, ["chrom", "pos"], "left")
+    if not collapse:
+        counted = _with_labels(inp, counted, rows, edge_elements)
+    return to_intervals(widen_counts(counted, "_counts", inp.track_names, dtype=count_type)).select(
         "block", "chrom", "start", "end", "variant_id", "ref", "alt",
         *[F.col(f"`{t}`") for t in inp.track_names],
         *[F.col(f"`{c}`") for c in af_out], *EVIDENCE_FLAGS, "am_pathogenicity", *LABELS)
 
 
-def _site_labels(inp: Inputs, rows: DataFrame, edge_elements: bool) -> DataFrame:
-    """Label flags of each element that counts at a site of a block.
+def _with_labels(inp: Inputs, variants: DataFrame, rows: DataFrame, edge_elements: bool) -> DataFrame:
+    """Add ``LABELS`` to variants with ``block, chr, chrom, pos``, all false outside elements.
 
-    One row per ``block, chrom, pos`` and containing element interval, with ``LABELS`` and
-    ``other_labels``.  Elements are matched once per distinct site, whatever the number of
-    its alleles and blocks, and then held against the span of each block's variants.
+    A variant inside elements with different labels, unknown ones included, gives a row for
+    each set of labels.  Elements are matched once per distinct site, whatever the number of
+    its alleles and blocks, and then held against the span of each block's variants, which
+    ``rows`` tell.
     """
     elements = pivot_labels(inp.table("ccre_elements")).withColumnsRenamed(
-        {"start": "_e_start", "end": "_e_end"})
+        {"start": "_e_start", "end": "_e_end"}).withColumns(
+        {l: F.coalesce(F.col(l), F.lit(False)) for l in LABELS})
     held = points_in_intervals(rows.select("chrom", "pos").distinct(), elements,
                                start="_e_start", end="_e_end")
-    sites = rows.where("chrom = chr").select("block", "chrom", "pos").distinct()
-    found = sites.join(held, ["chrom", "pos"])
-    if not edge_elements:
+    found = (held.groupBy("chrom", "pos", *LABELS, "other_labels")
+             .agg(F.collect_list(F.struct("_e_start", "_e_end")).alias("spans"))
+             .groupBy("chrom", "pos")
+             .agg(F.collect_list(F.struct(*LABELS, "spans")).alias("_elements")))
+    variants = variants.join(found, ["chrom", "pos"], "left")
+    counts = F.col("chrom") == F.col("chr")
+    if edge_elements:
+        kept = F.when(counts, F.col("_elements"))
+    else:
+        # One short row per block.
         extents = rows.groupBy("block").agg((F.min("pos") - 1).alias("_min_start"),
                                             F.max("pos").alias("_max_end"))
-        found = found.join(extents, "block").where(
-            (F.col("_e_start") > F.col("_min_start")) & (F.col("_e_end") < F.col("_max_end")))
-    return found.select("block", "chrom", "pos", *LABELS, "other_labels")
+        variants = variants.join(F.broadcast(extents), "block", "left")
+        kept = F.when(counts, F.filter("_elements", lambda e: F.exists(e["spans"], lambda s: (
+            s["_e_start"] > F.col("_min_start")) & (s["_e_end"] < F.col("_max_end")))))
+    others = [F.col(f"`{c}`") for c in variants.columns
+              if c not in ("chr", "_elements", "_min_start", "_max_end")]
+    return variants.select(*others, F.explode_outer(kept).alias("_e")).select(
+        *others, *[F.coalesce(F.col("_e")[l], F.lit(False)).alias(l) for l in LABELS])
 
 
 def write_block_outputs(annotated: DataFrame, out: str, keep_others: bool = False) -> None:
@@ -217,9 +230,7 @@ def _labelled(spark: SparkSession, root: str) -> DataFrame:
     """Listed variants with the labels of their elements; no lookup takes part."""
     inp = Inputs(spark, root)
     rows = inp.listed().select("block", "chr", "chrom", "pos", "variant_id").distinct()
-    labels = _site_labels(inp, rows, edge_elements=False)
-    return rows.join(labels, ["block", "chrom", "pos"], "left").withColumns(
-        {l: F.coalesce(F.col(l), F.lit(False)) for l in LABELS})
+    return _with_labels(inp, rows, rows, edge_elements=False)
 
 
 def _variant_labels(annotated: DataFrame, keys=("variant_id",)) -> DataFrame:

@@ -115,14 +115,15 @@ def evidence_lookup(inp: Inputs, keyed: DataFrame | None = None) -> DataFrame:
 def distinct_evidence_flags(inp: Inputs, keyed: DataFrame | None = None) -> DataFrame:
     """Distinct ``variant_id`` and flag combinations, for jobs that keep distinct rows.
 
+    A missing flag is false.
     Copies in the evidence and in the rsid map are removed before the rsid join
     (each combined within its tasks first), so repeated rows never multiply there.
     ``keyed`` is a table ``prepare_evidence`` wrote.
     """
+    flags = [F.coalesce(F.col(f), F.lit(False)).alias(f) for f in EVIDENCE_FLAGS]
     if keyed is not None:
-        return keyed.select(F.col("ID").alias("variant_id"), *EVIDENCE_FLAGS).distinct()
-    ev = (inp.table("regulome_evidence")
-          .select(F.col("rsid").alias("RSID"), *EVIDENCE_FLAGS).distinct())
+        return keyed.select(F.col("ID").alias("variant_id"), *flags).distinct()
+    ev = inp.table("regulome_evidence").select(F.col("rsid").alias("RSID"), *flags).distinct()
     ids = inp.table("rsid_map").select("RSID", "ID").distinct()
     return (ev.join(ids, "RSID", "inner")
             .select(F.col("ID").alias("variant_id"), *EVIDENCE_FLAGS).distinct())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +73,26 @@ def test_imputed_columns_have_no_nulls(spark):
     assert all(v == 0 for v in nulls)
 
 
+def shuffle_keys(spark, root) -> list[str]:
+    """What each shuffle of the annotation hashes, where no table is small enough to broadcast."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = annotate_variants(spark, root)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]
+
+
+def test_lookups_share_one_shuffle_of_the_rows(spark, make_tables):
+    keys = shuffle_keys(spark, make_tables())
+    assert "variant_id" in keys
+    assert "variant_id, chr" not in keys and "variant_id, _af_chrom" not in keys
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     root = scale_root("sf0.001")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
