@@ -102,3 +102,8 @@ def test_result_does_not_depend_on_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     b = [tuple(r) for r in annotate_variants(spark, root).collect()]
     assert diff(a, b) == ""
+
+
+def test_annotated_rows_are_not_shuffled_to_drop_copies(spark, make_tables):
+    keys = shuffle_keys(spark, make_tables())
+    assert not [k for k in keys if "AF_AFR" in k and "am_pathogenicity" in k]
