@@ -1,9 +1,11 @@
 """Log-probabilities of texts under a hashed maximum-entropy language model.
 
-The softmax is factored by word classes: a maximum-entropy model with n-gram and skip features
-predicts the class of the next word from the classes of the last three, and the word follows
-from its share of the class.  Classes are hashes of word endings, so any word has one and
-neighbouring words tell the language and style of a text.
+The softmax over words is factored by nested word classes.  A word's hash names its class among
+sixteen, then a class within that one, then a group of words in there; a common word makes up
+nearly all of its group.  Each choice is a maximum-entropy model of the words before: its
+features are the last word, the last two, and the one before the last alone, and their weights
+lie in one hashed table.  A choice among sixteen is made in four steps of two ways each, which
+gives every step a normaliser of two terms.  Within a group, words share by their counts.
 
 Texts are tokenised once, into blocks that hold each distinct word once.  Word counts travel
 between the blocks and the vocabulary as numbers; the texts are never moved.
@@ -18,69 +20,104 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zlib
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.taskcontext import TaskContext
 
 from locusforge.llm.arrow import portions
 from locusforge.llm.scratch import Scratch
 
-#: Word classes.  The first is the start of a text, the last its end.
-CLASSES = 32
-#: Hashed weights of the features that pair two earlier classes.
-PAIR_WEIGHTS = 512
+#: Nested choices among sixteen, the two-way steps they take, and the word groups they lead to.
+CHOICES = 3
+STEPS = 4 * CHOICES
+GROUPS = 1 << STEPS
+#: Hashed weights, as a power of two.
+WEIGHT_BITS = 21
+WEIGHTS = 1 << WEIGHT_BITS
+#: Tokens whose gradients are summed before the weights move: an eighth of those seen so far,
+#: within these bounds.
+BATCH = 1024, 262_144
+#: How far a weight moves at first.
+RATE = 0.2
+#: Tokens worked on at a time.
+SLICE = 2048
+#: Pieces in which trained weights are added up.
+PIECES = 256
 #: Bytes of text after which a block is closed; a longer text is a block of its own.
 BLOCK_BYTES = 8_000_000
-#: Gradient steps, their length, and the share of a step that the next one keeps.
-STEPS, RATE, MOMENTUM = 20, 1.0, 0.8
-#: Strength of the Gaussian prior that holds rarely active weights near zero.
-PRIOR = 50.0
 #: What stands at the end of every text; no word holds a line feed.
 END = b"\n"
+#: Group of the one outcome that stands for all words outside the training texts.
+UNKNOWN = 0
 
+_depth, _group = np.arange(STEPS), np.arange(GROUPS)[:, None]
+#: For each group, the steps on its way: their nodes in a binary tree, and the side taken.
+NODES = (1 << _depth) | (_group >> (STEPS - _depth))
+SIDES = ((_group >> (STEPS - 1 - _depth) & 1) * 2 - 1).astype(np.float32)
+#: The node at which each choice begins, hashed, and the steps' places among its weights.
+_BEGINS = NODES[:, ::4].astype(np.uint32) * np.uint32(0x9E3779B1)
+_WITHIN = ((1 << _depth % 4) | (NODES & ((1 << _depth % 4) - 1))).reshape(GROUPS, CHOICES, 4)
 
-def word_class(word: bytes) -> int:
-    return CLASSES - 1 if word == END else 1 + zlib.crc32(word[-2:]) % (CLASSES - 2)
 
+def word_groups(words: np.ndarray) -> np.ndarray:
+    """Group of each word, from the low half of its hash."""
+    return (words >> np.uint32(32 - STEPS)).astype(np.int64)
 
-def contexts(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Code of the three classes before each token; before a text begins they are class 0."""
-    code = np.zeros(len(classes), np.int64)
-    place = np.arange(len(classes)) - np.repeat(starts, np.diff(np.r_[starts, len(classes)]))
-    for back in (1, 2, 3):
-        earlier = np.zeros(len(classes), np.int64)
-        earlier[back:] = classes[:-back] if back < len(classes) else 0
-        code = code * CLASSES + np.where(place >= back, earlier, 0)
-    return code
 
+def features(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the words before each token: the last, the last two, the one before the last.
 
-def features(code: np.ndarray) -> np.ndarray:
-    """Weight rows that are active in each context: bias, last word, two skips, two pairs."""
-    last, second, third = code // CLASSES**2, code // CLASSES % CLASSES, code % CLASSES
-    pairs = 1 + 3 * CLASSES
-    return np.stack([np.zeros_like(code), 1 + last, 1 + CLASSES + second, 1 + 2 * CLASSES + third,
-                     pairs + (last * 31 + second * 97) % PAIR_WEIGHTS,
-                     pairs + PAIR_WEIGHTS + (last * 57 + third * 101) % PAIR_WEIGHTS], axis=1)
-
-
-WEIGHTS = 1 + 3 * CLASSES + 2 * PAIR_WEIGHTS
-
-
-def class_log_probabilities(weights: np.ndarray, code: np.ndarray,
-                            tilt: np.ndarray | float = 0.0) -> np.ndarray:
-    """Natural log-probability of every class in each context, its scores raised by ``tilt``."""
-    scores = weights[features(code)].sum(axis=1)
-    scores = scores - scores.max(axis=1, keepdims=True) + tilt
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    ``words`` are the low halves of the tokens' hashes.  Texts begin at ``starts``, and what
+    stands before them is 1.
+    """
+    last, second = np.ones_like(words), np.ones_like(words)
+    last[1:], second[2:] = words[:-1], words[:-2]
+    last[starts] = second[starts] = 1
+    second[starts[starts + 1 < len(words)] + 1] = 1
+    return np.stack([last * np.uint32(2654435761) + np.uint32(1),
+                     last * np.uint32(2246822519) ^ second * np.uint32(3266489917),
+                     second * np.uint32(668265263) + np.uint32(7)])
+
+
+def prior_steps(sizes: np.ndarray) -> np.ndarray:
+    """Log-odds of each group's steps by the ``sizes`` of the groups alone."""
+    tree = np.zeros(2 * GROUPS)
+    tree[GROUPS:] = sizes + 1e-9
+    for depth in reversed(range(STEPS)):
+        tree[1 << depth:2 << depth] = tree[2 << depth:4 << depth].reshape(-1, 2).sum(axis=1)
+    odds = np.log(tree[1::2][:GROUPS] / np.r_[1.0, tree[2::2]][:GROUPS])
+    return (odds[NODES] * SIDES).astype(np.float32)
+
+
+def step_scores(weights: np.ndarray, prior: np.ndarray, active: np.ndarray,
+                groups: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Log-odds of the steps to each token's group, and the weights that each feature adds."""
+    begins, within = _BEGINS.take(groups, axis=0), _WITHIN.take(groups, axis=0)
+    scores, used = np.zeros((len(groups), STEPS), np.float32), []
+    for feature in active:
+        rows = (begins ^ feature[:, None]) * np.uint32(0x85EBCA6B) >> np.uint32(36 - WEIGHT_BITS)
+        used.append(((rows.astype(np.int64) << 4)[:, :, None] + within).reshape(-1, STEPS))
+        scores += weights.take(used[-1])
+    return scores * SIDES.take(groups, axis=0) + prior.take(groups, axis=0), used
+
+
+def group_log_probabilities(weights: np.ndarray, prior: np.ndarray, active: np.ndarray,
+                            groups: np.ndarray) -> np.ndarray:
+    """Natural log-probability of each token's group after the words before it."""
+    found = np.empty(len(groups))
+    for at in range(0, len(groups), SLICE):
+        part = slice(at, at + SLICE)
+        scores, _ = step_scores(weights, prior, active[:, part], groups[part])
+        found[part] = -np.logaddexp(0, -scores).sum(axis=1)
+    return found
 
 
 def _blocks(documents: DataFrame) -> DataFrame:
     """Tokenised blocks: the texts' rows, their lengths, their tokens and distinct words.
 
-    ``uses`` counts each word in the block's training texts.
+    Words are 64-bit hashes in two halves.  ``uses`` counts each in the block's training texts.
     """
     schema = ("block bigint, docs binary, missing binary, trained binary, sizes binary, "
-              "tokens binary, words binary, classes binary, uses binary")
+              "tokens binary, low binary, high binary, uses binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Blocks follow from the partition and its order alone, so a rerun names them alike.
@@ -91,10 +128,10 @@ def _blocks(documents: DataFrame) -> DataFrame:
             missing = np.array([d is None for d in docs])
             sizes, coded = np.array(sizes, np.int32), np.array(tokens, np.int32)
             words = np.fromiter(map(xxhash.xxh64_intdigest, ids), np.uint64, len(ids))
-            classes = np.fromiter(map(word_class, ids), np.uint8, len(ids))
             uses = np.bincount(coded[np.repeat(trained, sizes)], minlength=len(ids))
             columns = [np.where(missing, 0, docs).astype(np.int64), missing, trained, sizes, coded,
-                       words, classes, uses.astype(np.int32)]
+                       words.astype(np.uint32), (words >> np.uint64(32)).astype(np.uint32),
+                       uses.astype(np.int32)]
             return pa.record_batch(
                 [pa.array([next(numbers)], pa.int64()),
                  *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
@@ -122,76 +159,91 @@ def _blocks(documents: DataFrame) -> DataFrame:
 
 
 def _vocabulary(blocks: DataFrame) -> DataFrame:
-    """``block, at, word, class, n``: every distinct word of every block with its uses."""
+    """``block, at, word, n``: every distinct word of every block with its uses."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words, classes, uses in zip(*(batch[c].to_pylist() for c in (
-                    "block", "words", "classes", "uses"))):
-                words = np.frombuffer(words, np.int64)
+            for block, low, high, uses in zip(*(batch[c].to_pylist() for c in (
+                    "block", "low", "high", "uses"))):
+                words = np.stack([np.frombuffer(low, np.uint32), np.frombuffer(high, np.uint32)], axis=1)
                 yield pa.record_batch(
                     [pa.array(np.full(len(words), block)), pa.array(np.arange(len(words), dtype=np.int32)),
-                     pa.array(words), pa.array(np.frombuffer(classes, np.uint8).astype(np.int32)),
+                     pa.array(words.view(np.int64).ravel()),
                      pa.array(np.frombuffer(uses, np.int32).astype(np.int64))],
-                    names=["block", "at", "word", "class", "n"])
+                    names=["block", "at", "word", "n"])
+
+    return blocks.select("block", "low", "high", "uses").mapInArrow(
+        run, "block bigint, at int, word bigint, n bigint")
+
 
-    return blocks.select("block", "words", "classes", "uses").mapInArrow(
-        run, "block bigint, at int, word bigint, class int, n bigint")
+def _group_sizes(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Training tokens and distinct training words of each group."""
+    used = _vocabulary(blocks).where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
+    group = F.shiftrightunsigned("word", 32 - STEPS).bitwiseAND(F.lit(GROUPS - 1))
+    sizes = np.zeros((2, GROUPS), np.int64)
+    for row in used.groupBy(group.alias("group")).agg(
+            F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        sizes[:, row["group"]] = row["n"], row["words"]
+    return sizes[0], sizes[1]
 
 
-def _class_counts(blocks: DataFrame) -> DataFrame:
-    """``context, class, n`` over the training texts: at most ``CLASSES ** 4`` rows."""
+def train(blocks: DataFrame, prior: np.ndarray) -> np.ndarray:
+    """Fit the weights by gradient ascent in one pass over all training tokens.
+
+    Each task learns from its blocks, and a weight becomes the mean of what the tasks found,
+    by how much each of them learned of it.  A weight's steps shorten as its gradients add up.
+    There are as many tasks as the session has cores, so what is added up does not grow with
+    the texts.
+    """
+    spark = blocks.sparkSession
+    shared = spark.sparkContext.broadcast(prior)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**4, np.int64)
+        weights, learned = np.zeros(WEIGHTS, np.float32), np.ones(WEIGHTS, np.float32)
+        seen = 0
         for batch in batches:
-            for trained, sizes, tokens, classes in zip(*(batch[c].to_pylist() for c in (
-                    "trained", "sizes", "tokens", "classes"))):
-                sizes = np.frombuffer(sizes, np.int32)
-                of = np.frombuffer(classes, np.uint8)[np.frombuffer(tokens, np.int32)].astype(np.int64)
-                code = contexts(of, np.r_[0, np.cumsum(sizes)[:-1]]) * CLASSES + of
-                total += np.bincount(code[np.repeat(np.frombuffer(trained, bool), sizes)],
-                                     minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen // CLASSES), pa.array((seen % CLASSES).astype(np.int32)),
-                               pa.array(total[seen])], names=["context", "class", "n"])
-
-    counted = blocks.select("trained", "sizes", "tokens", "classes").mapInArrow(
-        run, "context bigint, class int, n bigint")
-    return counted.groupBy("context", "class").agg(F.sum("n").alias("n"))
-
-
-def train(counts: DataFrame) -> np.ndarray:
-    """Fit the class model by gradient ascent; each step sums the gradients of all partitions.
-
-    ``counts (context, class, n)`` is all that the gradient needs of the training texts.
-    Steps are scaled per weight row by how often it is active.
-    """
-    spark = counts.sparkSession
-    weights = np.zeros((WEIGHTS, CLASSES))
-    step = np.zeros_like(weights)
-    for _ in range(STEPS):
-        shared = spark.sparkContext.broadcast(weights)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            gradient, active = np.zeros((WEIGHTS, CLASSES)), np.zeros(WEIGHTS)
-            for batch in batches:
-                code, at = np.unique(batch["context"].to_numpy(), return_inverse=True)
-                n = np.zeros((len(code), CLASSES))
-                np.add.at(n, (at, batch["class"].to_numpy()), batch["n"].to_numpy())
-                total = n.sum(axis=1)
-                miss = n - total[:, None] * np.exp(class_log_probabilities(shared.value, code))
-                for rows in features(code).T:
-                    np.add.at(gradient, rows, miss)
-                    np.add.at(active, rows, total)
-            yield pa.record_batch([pa.array([gradient.tobytes()]), pa.array([active.tobytes()])],
-                                  names=["gradient", "active"])
-
-        parts = counts.mapInArrow(run, "gradient binary, active binary").collect()
-        gradient = sum(np.frombuffer(p.gradient) for p in parts).reshape(weights.shape)
-        seen = sum(np.frombuffer(p.active) for p in parts)
-        step = MOMENTUM * step + RATE * (gradient - PRIOR * weights) / (seen[:, None] + PRIOR)
-        weights = weights + step
-        shared.unpersist()
-    return weights
+            for trained, sizes, tokens, low in zip(*(batch[c] for c in (
+                    "trained", "sizes", "tokens", "low"))):
+                sizes = np.frombuffer(sizes.as_py(), np.int32)
+                words = np.frombuffer(low.as_py(), np.uint32)[np.frombuffer(tokens.as_py(), np.int32)]
+                kept = np.repeat(np.frombuffer(trained.as_py(), bool), sizes)
+                active = features(words, np.r_[0, np.cumsum(sizes)[:-1]])[:, kept]
+                groups = word_groups(words[kept])
+                end = 0
+                while end < len(groups):
+                    start, end = end, min(end + min(max(seen // 8, BATCH[0]), BATCH[1]), len(groups))
+                    seen += end - start
+                    gradient = np.zeros(WEIGHTS, np.float32)
+                    for at in range(start, end, SLICE):
+                        part = slice(at, min(at + SLICE, end))
+                        scores, used = step_scores(weights, shared.value, active[:, part], groups[part])
+                        miss = (SIDES.take(groups[part], axis=0) / (1 + np.exp(scores))).ravel()
+                        for places in used:
+                            np.add.at(gradient, places.ravel(), miss)
+                    learned += gradient * gradient
+                    gradient /= np.sqrt(learned)
+                    gradient *= RATE
+                    weights += gradient
+        learned -= 1
+        weights *= learned
+        yield pa.record_batch(
+            [pa.array(range(PIECES), pa.int32()),
+             *(pa.array([p.tobytes() for p in np.split(a, PIECES)]) for a in (weights, learned))],
+            names=["piece", "weighted", "learned"])
+
+    def mean(pieces: pa.Table) -> pa.Table:
+        weighted, learned = (sum(np.frombuffer(p.as_py(), np.float32) for p in pieces[c])
+                             for c in ("weighted", "learned"))
+        found = np.divide(weighted, learned, out=np.zeros_like(weighted), where=learned > 0)
+        return pa.table({"piece": pieces["piece"][:1], "weights": pa.array([found.tobytes()])})
+
+    found = (blocks.select("trained", "sizes", "tokens", "low")
+             .coalesce(spark.sparkContext.defaultParallelism)
+             .mapInArrow(run, "piece int, weighted binary, learned binary")
+             .groupBy("piece").applyInArrow(mean, "piece int, weights binary").collect())
+    weights = np.zeros((PIECES, WEIGHTS // PIECES), np.float32)
+    for row in found:
+        weights[row.piece] = np.frombuffer(row.weights, np.float32)
+    return weights.ravel()
 
 
 def score(documents: DataFrame) -> DataFrame:
@@ -208,33 +260,31 @@ def score(documents: DataFrame) -> DataFrame:
         F.col("doc_id").cast("bigint"), F.coalesce("trained", F.lit(False)).alias("trained"),
         F.col("text").cast("string"))), "blocks")
     words = _vocabulary(blocks).withColumn("n", F.sum("n").over(Window.partitionBy("word")))
-    words = scratch.save(words, "words")
-    counts = scratch.save(_class_counts(blocks).repartition(4), "class-counts")
-    weights = train(counts) if not counts.isEmpty() else np.zeros((WEIGHTS, CLASSES))
-
-    # A word stands in several blocks; its rows there share its count.
-    known = _vocabulary_sizes(blocks, scratch)
-    total, distinct = sum(n for n, _ in known.values()), sum(v for _, v in known.values())
-    in_class = np.array([sum(known.get(c, (0, 0))) + 1 for c in range(CLASSES)])
-    # Add-one smoothing gives every distinct word a use more; the classes get the same share.
-    smoothed = np.log([in_class[c] / (known.get(c, (0, 0))[0] + 1) for c in range(CLASSES)])
-    spark = documents.sparkSession
-    model = spark.sparkContext.broadcast((weights, in_class, smoothed))
+    words = scratch.save(words.select("block", "at", "n"), "words")
+
+    # Add-one smoothing gives every distinct word a use more, and one to all unknown words.
+    uses_in, words_in = _group_sizes(blocks)
+    total, distinct = int(uses_in.sum()), int(words_in.sum())
+    in_group = uses_in + words_in
+    in_group[UNKNOWN] += 1
+    prior = prior_steps(in_group)
+    model = documents.sparkSession.sparkContext.broadcast((train(blocks, prior), prior, in_group))
 
     def run(key, left: pa.Table, right: pa.Table) -> pa.Table:
-        weights, in_class, smoothed = model.value
+        weights, prior, in_group = model.value
         block = {c: left[c][0].as_py() for c in left.column_names}
         docs, missing = np.frombuffer(block["docs"], np.int64), np.frombuffer(block["missing"], bool)
         sizes, tokens = (np.frombuffer(block[c], np.int32) for c in ("sizes", "tokens"))
-        classes = np.frombuffer(block["classes"], np.uint8).astype(np.int64)
-        uses = np.zeros(len(classes), np.int64)
+        low = np.frombuffer(block["low"], np.uint32)
+        uses = np.zeros(len(low), np.int64)
         uses[right["at"].to_numpy()] = right["n"].to_numpy()
         starts = np.r_[0, np.cumsum(sizes)[:-1]]
-        of = classes[tokens]
-        code, at = np.unique(contexts(of, starts), return_inverse=True)
-        expected = class_log_probabilities(weights, code, smoothed)[at, of] / np.log(10)
-        log_uses = np.log10(uses + 1.0)[tokens]
-        within = log_uses - np.log10(in_class)[of]
+        groups = np.where(uses > 0, word_groups(low), UNKNOWN)
+        expected = group_log_probabilities(
+            weights, prior, features(low[tokens], starts), groups[tokens]) / np.log(10)
+        log_uses = np.log10(uses + 1.0)
+        within = (log_uses - np.log10(in_group[groups]))[tokens]
+        log_uses = log_uses[tokens]
         return pa.table({
             "doc_id": pa.array(docs, mask=missing),
             "trained": pa.array(np.frombuffer(block["trained"], bool)),
@@ -245,14 +295,7 @@ def score(documents: DataFrame) -> DataFrame:
                                    - sizes * np.log10(total + distinct + 1.0)),
             "score": pa.array(np.add.reduceat(expected + within, starts))})
 
-    texts = blocks.drop("words", "uses").groupBy("block")
+    texts = blocks.drop("high", "uses").groupBy("block")
     return texts.cogroup(words.select("block", "at", "n").groupBy("block")).applyInArrow(
         run, "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, "
              "train_tokens bigint, base_score double, score double")
-
-
-def _vocabulary_sizes(blocks: DataFrame, scratch: Scratch) -> dict[int, tuple[int, int]]:
-    """Training tokens and distinct training words of each class."""
-    used = _vocabulary(blocks).where("n > 0").groupBy("class", "word").agg(F.sum("n").alias("n"))
-    return {row["class"]: (row["n"], row["words"]) for row in used.groupBy("class").agg(
-        F.sum("n").alias("n"), F.count("*").alias("words")).collect()}

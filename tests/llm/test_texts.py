@@ -79,10 +79,28 @@ def test_language_model_scores(spark):
     assert language_model.score(table.limit(0)).count() == 0
 
 
+def test_language_model_learns_which_word_follows(spark):
+    # Made-up words with one ending: only the words themselves tell what follows.
+    rng = random.Random(8)
+    made = ["".join(rng.choices("bcdfgklmnprst", k=6)) + "ing" for _ in range(60)]
+    rows = []
+    for k in range(400):
+        at = rng.randrange(60)
+        rows.append((k, " ".join(made[(at + 7 * n) % 60] for n in range(50)), k % 5 > 0))
+    table = spark.createDataFrame(rows, "doc_id long, text string, trained boolean")
+    held = language_model.score(table).where("not trained").collect()
+    assert len(held) == 80
+    assert all(r.score > 0.5 * r.base_score for r in held)
+
+
 def test_class_probabilities_sum_to_one():
-    weights = np.random.default_rng(0).normal(size=(language_model.WEIGHTS, language_model.CLASSES))
-    sums = np.exp(language_model.class_log_probabilities(weights, np.arange(5000))).sum(axis=1)
-    assert np.allclose(sums, 1)
+    rng, groups = np.random.default_rng(0), np.arange(language_model.GROUPS)
+    weights = rng.normal(size=language_model.WEIGHTS).astype(np.float32)
+    prior = language_model.prior_steps(rng.integers(0, 9, len(groups)))
+    for words in rng.integers(0, 2**32, (20, 3), np.uint32):
+        active = np.repeat(language_model.features(words, np.array([0]))[:, 2:], len(groups), axis=1)
+        chances = np.exp(language_model.group_log_probabilities(weights, prior, active, groups))
+        assert np.isclose(chances.sum(), 1)
 
 
 def test_main_text_of_pages(spark):
