@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.taskcontext import TaskContext
 
-from locusforge.llm.arrow import portions
+from locusforge.llm.arrow import portions, single_rows
 from locusforge.llm.scratch import Scratch
 
 #: Nested choices among sixteen, the two-way steps they take, and the word groups they lead to.
@@ -100,6 +100,16 @@ def step_scores(weights: np.ndarray, prior: np.ndarray, active: np.ndarray,
     return scores * SIDES.take(groups, axis=0) + prior.take(groups, axis=0), used
 
 
+def step_slopes(scores: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """How each step's log-probability grows with its weights, for all tokens in one row.
+
+    Arrays that reach a task pickled have a copy of numpy's float32 for their type, and so has all
+    that is computed with them.  ``np.add.at`` is many times slower on it, so this returns the
+    original.
+    """
+    return (SIDES.take(groups, axis=0) / (1 + np.exp(scores))).ravel().astype(np.float32)
+
+
 def group_log_probabilities(weights: np.ndarray, prior: np.ndarray, active: np.ndarray,
                             groups: np.ndarray) -> np.ndarray:
     """Natural log-probability of each token's group after the words before it."""
@@ -203,11 +213,11 @@ def train(blocks: DataFrame, prior: np.ndarray) -> np.ndarray:
         for batch in batches:
             for trained, sizes, tokens, low in zip(*(batch[c] for c in (
                     "trained", "sizes", "tokens", "low"))):
-                sizes = np.frombuffer(sizes.as_py(), np.int32)
-                words = np.frombuffer(low.as_py(), np.uint32)[np.frombuffer(tokens.as_py(), np.int32)]
-                kept = np.repeat(np.frombuffer(trained.as_py(), bool), sizes)
-                active = features(words, np.r_[0, np.cumsum(sizes)[:-1]])[:, kept]
-                groups = word_groups(words[kept])
+                trained, sizes = np.frombuffer(trained.as_py(), bool), np.frombuffer(sizes.as_py(), np.int32)
+                tokens = np.frombuffer(tokens.as_py(), np.int32)[np.repeat(trained, sizes)]
+                words, sizes = np.frombuffer(low.as_py(), np.uint32)[tokens], sizes[trained]
+                active = features(words, np.cumsum(sizes) - sizes)
+                groups = word_groups(words)
                 end = 0
                 while end < len(groups):
                     start, end = end, min(end + min(max(seen // 8, BATCH[0]), BATCH[1]), len(groups))
@@ -216,9 +226,9 @@ def train(blocks: DataFrame, prior: np.ndarray) -> np.ndarray:
                     for at in range(start, end, SLICE):
                         part = slice(at, min(at + SLICE, end))
                         scores, used = step_scores(weights, shared.value, active[:, part], groups[part])
-                        miss = (SIDES.take(groups[part], axis=0) / (1 + np.exp(scores))).ravel()
+                        slopes = step_slopes(scores, groups[part])
                         for places in used:
-                            np.add.at(gradient, places.ravel(), miss)
+                            np.add.at(gradient, places.ravel(), slopes)
                     learned += gradient * gradient
                     gradient /= np.sqrt(learned)
                     gradient *= RATE
@@ -259,16 +269,18 @@ def score(documents: DataFrame) -> DataFrame:
     blocks = scratch.save(_blocks(documents.select(
         F.col("doc_id").cast("bigint"), F.coalesce("trained", F.lit(False)).alias("trained"),
         F.col("text").cast("string"))), "blocks")
-    words = _vocabulary(blocks).withColumn("n", F.sum("n").over(Window.partitionBy("word")))
-    words = scratch.save(words.select("block", "at", "n"), "words")
-
-    # Add-one smoothing gives every distinct word a use more, and one to all unknown words.
-    uses_in, words_in = _group_sizes(blocks)
-    total, distinct = int(uses_in.sum()), int(words_in.sum())
-    in_group = uses_in + words_in
-    in_group[UNKNOWN] += 1
-    prior = prior_steps(in_group)
-    model = documents.sparkSession.sparkContext.broadcast((train(blocks, prior), prior, in_group))
+    with single_rows(documents.sparkSession):
+        words = _vocabulary(blocks).withColumn("n", F.sum("n").over(Window.partitionBy("word")))
+        words = scratch.save(words.select("block", "at", "n"), "words")
+
+        # Add-one smoothing gives every distinct word a use more, and one to all unknown words.
+        uses_in, words_in = _group_sizes(blocks)
+        total, distinct = int(uses_in.sum()), int(words_in.sum())
+        in_group = uses_in + words_in
+        in_group[UNKNOWN] += 1
+        prior = prior_steps(in_group)
+        weights = train(blocks, prior)
+    model = documents.sparkSession.sparkContext.broadcast((weights, prior, in_group))
 
     def run(key, left: pa.Table, right: pa.Table) -> pa.Table:
         weights, prior, in_group = model.value

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -103,6 +104,18 @@ def test_class_probabilities_sum_to_one():
         assert np.isclose(chances.sum(), 1)
 
 
+def test_slopes_of_pickled_arrays_add_up_fast(monkeypatch):
+    # Numpy takes its fast way only where both types are the same object.
+    def pickled(array):
+        return pickle.loads(pickle.dumps(array))
+
+    groups, scores = np.arange(5), np.zeros((5, language_model.STEPS), np.float32)
+    monkeypatch.setattr(language_model, "SIDES", pickled(language_model.SIDES))
+    slopes = language_model.step_slopes(pickled(scores), groups)
+    assert slopes.dtype is np.zeros(1, np.float32).dtype
+    assert np.array_equal(slopes, language_model.SIDES[:5].ravel() / 2)
+
+
 def test_main_text_of_pages(spark):
     body = [("h1", "A  title &amp; more"), ("p", "First words, in a paragraph<br>of\n two lines."),
             ("p", "Second one; it goes on for a while, as articles tend to do. Caf&eacute;.")]
