@@ -1,15 +1,34 @@
-"""Reshaping: label pivots, long-to-wide counts and unions by name."""
+"""Reshaping: distinct rows, label pivots, long-to-wide counts and unions by name."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from locusforge.config import LABELS
 
 
+def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Distinct rows of ``df``, placed by ``keys`` so that a join on them shuffles no further.
+
+    ``distinct`` places rows by all their columns, and a join then shuffles them again.  Here
+    they are shuffled once.  Each batch gives up its copies before that, so a row stored very
+    often doesn't gather in one task.
+    """
+    def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    if all(isinstance(f.dataType, AtomicType) for f in df.schema):
+        df = df.mapInArrow(without_copies, df.schema)
+    return df.repartition(*keys).distinct()
+
+
 def pivot_labels(elements: DataFrame, labels: Sequence[str] = LABELS,
                  keys: Sequence[str] = ("chrom", "start", "end"),
                  label: str = "cCRE_label") -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from locusforge.config import AF_DEFAULT, EVIDENCE_FLAGS, LABELS, POPULATIONS, SCORE_DEFAULT
 from locusforge.operators.intervals import points_in_intervals, to_intervals
-from locusforge.operators.reshape import pivot_labels, widen_counts
+from locusforge.operators.reshape import distinct_by, pivot_labels, widen_counts
 from locusforge.plans.common import Inputs
 from locusforge.plans.lookups import distinct_evidence_flags, keyed_scores, score_lookup
 from locusforge.plans.tracks import site_count_maps
@@ -94,7 +94,6 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
     ``prepare_pathogenicity``.  ``chromosomes`` names those of the listed blocks, where
     the caller knows them: frequencies of others are then not read.
     """
-    rows = listed.select("block", "chr", "chrom", "pos", "variant_id", "ref", "alt").distinct()
     # Fully equal output rows are kept once.  Rows, lookups and labels are each made distinct
     # with their defaults filled in, so their joins give no row twice, a key stored many times
     # multiplies nothing, and the wide result needs no pass of its own.
@@ -112,40 +111,44 @@ def annotate_rows(inp: Inputs, listed: DataFrame, edge_elements: bool = False, *
     def filled(df: DataFrame) -> DataFrame:
         return df.withColumns({c: fill for c, fill in fills.items() if c in df.columns})
 
-    freqs = filled(freqs.filter(F.col("variant_id").isNotNull())).distinct()
+    freqs = distinct_by(filled(freqs.filter(F.col("variant_id").isNotNull())), "variant_id")
     evidence = distinct_evidence_flags(inp, evidence).filter(F.col("variant_id").isNotNull())
     scores = filled(score_lookup(inp, scores).filter(F.col("variant_id").isNotNull())).distinct()
     af_values = af_extra + af_out
 
+    # What depends on the site alone comes first, while the rows are narrow: most sites lie in no
+    # interval, so it adds little to what the lookups then shuffle.
+    maps = site_counts if site_counts is not None else site_count_maps(
+        inp, listed.select("chrom", "pos").distinct())
+
+    def located(part: DataFrame) -> DataFrame:
+        rows = distinct_by(part.select("block", "chr", "chrom", "pos", "variant_id", "ref", "alt"),
+                           "chrom", "pos")
+        if not collapse:
+            rows = rows.join(maps, ["chrom", "pos"], "left")
+        return _with_labels(inp, rows, listed, edge_elements)
+
     # Lookups.  Rows with a null id match nothing and skip the joins.  The chromosomes are
     # compared as a range: the variant id is then the key of all three joins, and the rows are
     # shuffled once for them.
-    keyed = rows.filter(F.col("variant_id").isNotNull())
+    keyed = located(listed.filter(F.col("variant_id").isNotNull()))
     looked = (keyed
               .join(freqs, (keyed.variant_id == freqs.variant_id)
                     & (keyed.chr >= freqs._af_chrom) & (keyed.chr <= freqs._af_chrom), "left")
               .drop(freqs.variant_id).drop("_af_chrom")
               .join(evidence, "variant_id", "left")
               .join(scores, "variant_id", "left"))
-    nulls = rows.filter(F.col("variant_id").isNull()).select(
+    nulls = located(listed.filter(F.col("variant_id").isNull())).select(
         "*", *[F.lit(None).cast(dict(freqs.dtypes)[c]).alias(c) for c in af_values],
         *[F.lit(None).cast("boolean").alias(f) for f in EVIDENCE_FLAGS],
         F.lit(None).cast("double").alias("am_pathogenicity"))
-    looked = filled(looked.unionByName(nulls))
-
-    # What depends on the site alone comes last, so that it is never shuffled with the rows.
-    maps = site_counts if site_counts is not None else site_count_maps(
-        inp, rows.select("chrom", "pos").distinct())
+    counted = filled(looked.unionByName(nulls))
     if collapse:
-        flagged = _with_labels(inp, looked, rows, edge_elements)
-        looked = flagged.groupBy("block", "chrom", "pos", "variant_id", "ref", "alt").agg(
+        counted = counted.groupBy("block", "chrom", "pos", "variant_id", "ref", "alt").agg(
             *[F.max(F.col(f"`{c}`")).alias(c) for c in af_out],
             *[F.bool_or(f).alias(f) for f in EVIDENCE_FLAGS],
             F.max("am_pathogenicity").alias("am_pathogenicity"),
-            *[F.bool_or(l).alias(l) for l in LABELS])
-    counted = looked.join(maps, ["chrom", "pos"], "left")
-    if not collapse:
-        counted = _with_labels(inp, counted, rows, edge_elements)
+            *[F.bool_or(l).alias(l) for l in LABELS]).join(maps, ["chrom", "pos"], "left")
     return to_intervals(widen_counts(counted, "_counts", inp.track_names, dtype=count_type)).select(
         "block", "chrom", "start", "end", "variant_id", "ref", "alt",
         *[F.col(f"`{t}`") for t in inp.track_names],
@@ -181,7 +184,7 @@ def _with_labels(inp: Inputs, variants: DataFrame, rows: DataFrame, edge_element
         kept = F.when(counts, F.filter("_elements", lambda e: F.exists(e["spans"], lambda s: (
             s["_e_start"] > F.col("_min_start")) & (s["_e_end"] < F.col("_max_end")))))
     others = [F.col(f"`{c}`") for c in variants.columns
-              if c not in ("chr", "_elements", "_min_start", "_max_end")]
+              if c not in ("_elements", "_min_start", "_max_end")]
     return variants.select(*others, F.explode_outer(kept).alias("_e")).select(
         *others, *[F.coalesce(F.col("_e")[l], F.lit(False)).alias(l) for l in LABELS])
 

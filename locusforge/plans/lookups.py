@@ -9,6 +9,7 @@ from locusforge.config import AF_DEFAULT, EVIDENCE_FLAGS, POPULATIONS, SCORE_DEF
 from locusforge.functions.columns import variant_id
 from locusforge.operators.intervals import points_in_intervals
 from locusforge.operators.lookups import left_lookup
+from locusforge.operators.reshape import distinct_by
 from locusforge.plans.common import Inputs
 from locusforge.session import work_path
 from locusforge.sources.files import read_evidence_tsv
@@ -116,17 +117,17 @@ def distinct_evidence_flags(inp: Inputs, keyed: DataFrame | None = None) -> Data
     """Distinct ``variant_id`` and flag combinations, for jobs that keep distinct rows.
 
     A missing flag is false.
-    Copies in the evidence and in the rsid map are removed before the rsid join
-    (each combined within its tasks first), so repeated rows never multiply there.
+    Copies in the evidence are removed before the rsid join, so a row of the map gives at most
+    one row per combination of flags there; copies in the map go with those of the result.
     ``keyed`` is a table ``prepare_evidence`` wrote.
     """
     flags = [F.coalesce(F.col(f), F.lit(False)).alias(f) for f in EVIDENCE_FLAGS]
     if keyed is not None:
         return keyed.select(F.col("ID").alias("variant_id"), *flags).distinct()
     ev = inp.table("regulome_evidence").select(F.col("rsid").alias("RSID"), *flags).distinct()
-    ids = inp.table("rsid_map").select("RSID", "ID").distinct()
-    return (ev.join(ids, "RSID", "inner")
-            .select(F.col("ID").alias("variant_id"), *EVIDENCE_FLAGS).distinct())
+    ids = inp.table("rsid_map").select("RSID", "ID")
+    return distinct_by(ev.join(ids, "RSID", "inner").select(
+        F.col("ID").alias("variant_id"), *EVIDENCE_FLAGS), "variant_id")
 
 
 def score_lookup(inp: Inputs, keyed: DataFrame | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from locusforge.config import EVIDENCE_FLAGS, LABELS, POPULATIONS
+from locusforge.operators.reshape import distinct_by
 from locusforge.oracle import oracle_queries
 from locusforge.plans.annotate import annotate_variants
 from locusforge.plans.tracks import annotate_tracks
@@ -107,3 +108,27 @@ def test_result_does_not_depend_on_partitioning(spark):
 def test_annotated_rows_are_not_shuffled_to_drop_copies(spark, make_tables):
     keys = shuffle_keys(spark, make_tables())
     assert not [k for k in keys if "AF_AFR" in k and "am_pathogenicity" in k]
+
+
+def test_rows_and_frequencies_are_shuffled_by_join_keys_only(spark, make_tables):
+    keys = [k.split(", ") for k in shuffle_keys(spark, make_tables())]
+    assert ["variant_id"] in keys and ["chrom", "pos"] in keys
+    assert not [k for k in keys if "AF_AFR" in k or "alt" in k]
+
+
+def test_distinct_by_keeps_each_row_once(spark):
+    rows = [("a", None, 0.5), ("a", None, 0.5), ("a", 1, float("nan")), ("a", 1, float("nan")),
+            (None, 1, 0.0), (None, 1, -0.0), ("b", 1, None), ("b", 2, None)]
+    df = spark.createDataFrame(rows * 50, "k string, n int, x double").repartition(3)
+    got = [tuple(r) for r in distinct_by(df, "k").collect()]
+    assert len(got) == 5 and diff(got, [tuple(r) for r in df.distinct().collect()]) == ""
+    nested = df.select("k", F.array("n").alias("ns"))
+    assert distinct_by(nested, "k").count() == nested.distinct().count() == 5
+
+
+def test_copies_are_dropped_before_the_shuffle(spark):
+    df = spark.range(0, 5000, numPartitions=1).select(F.lit("a").alias("k"), (F.col("id") % 2).alias("n"))
+    placed = distinct_by(df, "k")
+    assert placed.count() == 2
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("MapInArrow")
